@@ -47,6 +47,7 @@ def _record(spark: SparkSession, db: str, run_id: str, step: str, state: str, be
 def steps(spark: SparkSession, db: str, run_id: str) -> dict[str, dict]:
     """Latest journal entry per step of a run."""
     ensure_journal(spark, db)
+    spark.catalog.refreshTable(qualified(db, JOURNAL))
     rows = (
         spark.table(qualified(db, JOURNAL)).where(F.col("run_id") == run_id)
         .groupBy("step").agg(F.max(F.struct(F.col("state") == "done", "rows_before", "rows")).alias("s"))
@@ -58,6 +59,7 @@ def steps(spark: SparkSession, db: str, run_id: str) -> dict[str, dict]:
 
 
 def row_count(spark: SparkSession, table: str) -> int:
+    spark.catalog.refreshTable(table)
     return spark.table(table).count()
 
 

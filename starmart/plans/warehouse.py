@@ -34,6 +34,8 @@ class Warehouse:
         return qualified(self.db, name)
 
     def read(self, name: str):
+        """The stored table, re-listed so that appends from other sessions are seen."""
+        self.spark.catalog.refreshTable(self.table(name))
         return self.spark.table(self.table(name))
 
     def pending(self, run_id: str, step: str) -> str:
