@@ -24,7 +24,7 @@ def _as_glob(path: str) -> str:
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Stream the parquet files at ``path`` (one file or a folder of files) with a fixed schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(_as_glob(path))
