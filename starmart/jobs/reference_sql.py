@@ -370,3 +370,33 @@ REFERENCE_SQL = {
     "duplicate_log_rows": DUPLICATE_LOG_ROWS_SQL,
     "late_log_rows": LATE_LOG_ROWS_SQL,
 }
+
+
+def _songplay_rows(location: str = "s.artist_location", where: str = "", length: str = "round(length)") -> str:
+    staged = f"se AS ({_staged_events(length)}), ss AS ({_staged_songs()})"
+    return (
+        f"WITH {staged} SELECT DISTINCT e.ts AS start_time, e.userId AS user_id, e.level, s.song_id, s.artist_id, "
+        f"e.sessionId AS session_id, {location} AS location, e.userAgent AS user_agent "
+        "FROM se e JOIN ss s ON e.song = s.title AND e.artist = s.artist_name "
+        f"AND e.length = CAST(round(s.duration) AS DECIMAL(18,0)) {where}"
+    )
+
+
+# The song-play fact without its ids, whose order is left open: tests compare the other columns.
+SONGPLAY_ROWS_SQL = _songplay_rows()
+SONGPLAY_NEXT_SONG_ROWS_SQL = _songplay_rows(where="WHERE e.page = 'NextSong'")
+SONGPLAY_EVENT_LOCATION_ROWS_SQL = _songplay_rows(location="e.location")
+SONGPLAY_TRUNCATED_ROWS_SQL = _songplay_rows(length="trunc(length)")
+
+_ORDER = "ts, level NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, gender NULLS FIRST"
+USERS_HISTORY_SQL = (
+    f"WITH {STAGED}, p AS (SELECT DISTINCT userId AS user_id, ts, firstName AS first_name, lastName AS last_name, "
+    "gender, level FROM se WHERE page = 'NextSong' AND userId IS NOT NULL), "
+    "o AS (SELECT *, struct_pack(f := first_name, l := last_name, g := gender, v := level) AS attrs, "
+    f"lag(struct_pack(f := first_name, l := last_name, g := gender, v := level)) OVER (PARTITION BY user_id ORDER BY {_ORDER}) AS prev FROM p), "
+    "v AS (SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM attrs) "
+    "SELECT user_id, first_name, last_name, gender, level, ts AS valid_from, "
+    f"lead(ts) OVER (PARTITION BY user_id ORDER BY {_ORDER}) AS valid_to, "
+    f"lead(ts) OVER (PARTITION BY user_id ORDER BY {_ORDER}) IS NULL AS is_current FROM v"
+)
+REFERENCE_SQL["users_history_scd2"] = USERS_HISTORY_SQL
