@@ -18,9 +18,14 @@ def empty_as_null(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
+# The white-space characters of a blank value: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def blanks_as_null(col: Column) -> Column:
     """Text made only of white space (or nothing) becomes NULL; other text is not trimmed."""
-    return F.when(~col.rlike(r"^\s*$"), col)
+    return F.when(F.btrim(col, F.lit(WHITE_SPACE)) != F.lit(""), col)
 
 
 def utf8_bytes(col: Column) -> Column:
