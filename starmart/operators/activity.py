@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numeric import ratio
 from starmart.functions.time import from_epoch_millis, weekday_sunday0
-from starmart.operators.sequences import day_bucket, sessionize, with_previous
+from starmart.operators.sequences import hour_bucket, sessionize, with_previous
 
 NEXT_SONG = "NextSong"
 
@@ -67,18 +67,29 @@ def plays_by_weekday_level(log_events: DataFrame) -> DataFrame:
     )
 
 
-def top_artists_by_month(log_events: DataFrame, k: int = 5) -> DataFrame:
-    """Each month's k most played artist names, ties by name; rank from 1.
+def top_k_per_group(counts: DataFrame, group: list[str], order: list, k: int, slices: int = 64) -> DataFrame:
+    """The first ``k`` rows per group in ``order``, with ``rank`` from 1.
 
-    The ranking window sees one row per (month, artist), not plays.
+    Two stages: the top k of each hash slice of a group, then the top k of
+    those at most ``k * slices`` candidates, so no window partition holds a
+    whole large group.
     """
+    piece = F.pmod(F.xxhash64(*[F.col(c) for c in counts.columns if c not in group]), F.lit(slices))
+    first = Window.partitionBy(*group, "_slice").orderBy(*order)
+    short = (counts.withColumn("_slice", piece).withColumn("_r", F.row_number().over(first))
+             .where(F.col("_r") <= k).drop("_slice", "_r"))
+    final = Window.partitionBy(*group).orderBy(*order)
+    return short.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
+
+
+def top_artists_by_month(log_events: DataFrame, k: int = 5) -> DataFrame:
+    """Each month's k most played artist names, ties by name; rank from 1."""
     p = distinct_plays(log_events).where(F.col("artist").isNotNull())
     counts = p.groupBy(
         F.year("event_time").alias("year"), F.month("event_time").alias("month"), "artist"
     ).agg(F.count(F.lit(1)).alias("plays"))
-    w = Window.partitionBy("year", "month").orderBy(F.col("plays").desc(), F.col("artist").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("year", "month", "rank", "artist", "plays")
+    ranked = top_k_per_group(counts, ["year", "month"], [F.col("plays").desc(), F.col("artist").asc()], k)
+    return ranked.select("year", "month", "rank", "artist", "plays")
 
 
 def artist_audience_by_gender(log_events: DataFrame) -> DataFrame:
@@ -230,7 +241,7 @@ def time_between_plays(log_events: DataFrame) -> DataFrame:
     the ordered step sees distinct values, not plays.
     """
     p = listener_plays(log_events).select("userId", "ts")
-    prev = with_previous(p, "userId", ["ts"], ["ts"], day_bucket(F.col("ts")))
+    prev = with_previous(p, "userId", ["ts"], ["ts"], hour_bucket(F.col("ts")))
     gaps = prev.where(F.col("prev_ts").isNotNull()).select(
         "userId", ((F.col("ts") - F.col("prev_ts")) / F.lit(1000.0)).alias("gap")
     )
@@ -259,7 +270,7 @@ def level_changes(log_events: DataFrame) -> DataFrame:
     matter for the order, so those are made distinct first.
     """
     ev = log_events.where(is_listener() & F.col("level").isNotNull()).select("userId", "ts", "level").distinct()
-    prev = with_previous(ev, "userId", ["ts", "level"], ["level"], day_bucket(F.col("ts")))
+    prev = with_previous(ev, "userId", ["ts", "level"], ["level"], hour_bucket(F.col("ts")))
     changes = prev.where(F.col("prev_level").isNotNull() & (F.col("prev_level") != F.col("level")))
     return changes.select(
         "userId",

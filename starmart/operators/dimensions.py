@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.sequences import day_bucket, with_previous
+from starmart.operators.sequences import hour_bucket, with_previous
 from starmart.functions.time import to_epoch_millis
 from starmart.operators.star import NEXT_SONG
 
@@ -84,7 +84,7 @@ def users_history(events: DataFrame) -> DataFrame:
     with_attrs = plays.withColumn("_attrs", attrs)
     prev = with_previous(
         with_attrs, "user_id", ["ts", "level", "first_name", "last_name", "gender"], ["_attrs"],
-        day_bucket(F.col("_ms")),
+        hour_bucket(F.col("_ms")),
     )
     starts = prev.where(
         F.col("prev__attrs").isNull() | ~F.col("_attrs").eqNullSafe(F.col("prev__attrs"))

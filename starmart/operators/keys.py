@@ -1,9 +1,11 @@
 """Dense, repeatable surrogate keys.
 
 ``dense_ids`` removes duplicate rows and numbers the rest ``start`` to
-``start + n - 1``.  Rows are spread over hash buckets of their own content, so
-every bucket holds about n / buckets distinct rows whatever the skew of any
-single column.  Inside a bucket the rows are numbered in the order of all
+``start + n - 1``.  Duplicates are removed first, with map-side partial
+aggregation, so even a record repeated in a third of all rows collapses
+before any shuffle.  The distinct rows are then spread over hash buckets of
+their own content, so every bucket holds about n / buckets rows whatever the
+skew of any single column.  Inside a bucket the rows are numbered in the order of all
 their columns; a bucket's offset is the number of rows in lower buckets, taken
 from a table with one row per bucket (its size is the bucket count, not the
 data).  The numbering is a pure function of the row contents, so a task that
@@ -26,17 +28,13 @@ def dense_ids(
 ) -> DataFrame:
     """Distinct rows of ``df`` with ``id_col`` numbering them from ``start``.
 
-    One shuffle: the hash repartition serves the duplicate removal and the
-    numbering window alike, and the same exchange feeds the bucket counts.
+    Two shuffles: the duplicate removal, then the bucket repartition, whose
+    exchange feeds both the numbering window and the bucket counts.
     """
     cols = df.columns
     n_buckets = buckets or shuffle_partitions(df.sparkSession)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)).cast("int")
-    distinct = (
-        df.withColumn("_bucket", bucket)
-        .repartition(n_buckets, "_bucket")
-        .distinct()
-    )
+    distinct = df.distinct().withColumn("_bucket", bucket).repartition(n_buckets, "_bucket")
     order = [F.col(c).asc_nulls_first() for c in cols]
     numbered = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_size"))

@@ -2,7 +2,7 @@
 
 A plain ``lag`` over ``Window.partitionBy(key)`` puts every row of a key in
 one task; a listener holding a third of the log would then be one task.
-Here the rows of a key are cut into time buckets (a day by default): the
+Here the rows of a key are cut into time buckets (an hour by default): the
 window runs per (key, bucket), and what a bucket needs from the buckets
 before it comes from a per-(key, bucket) summary, which has one row per
 bucket and is joined back on the same partitioning.
@@ -14,13 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def day_bucket(ts_ms: Column) -> Column:
-    """Day number of epoch milliseconds, the default bucket."""
+    """Day number of epoch milliseconds."""
     return F.floor(ts_ms / F.lit(DAY_MS)).cast("bigint")
 
 
+def hour_bucket(ts_ms: Column) -> Column:
+    """Hour number of epoch milliseconds, the default bucket."""
+    return F.floor(ts_ms / F.lit(HOUR_MS)).cast("bigint")
+
+
 def with_previous(
     df: DataFrame,
     key: str,
@@ -91,7 +97,7 @@ def sessionize(
     A session starts at a key's first row and at every row more than
     ``gap_ms`` after the previous row; a gap of exactly ``gap_ms`` continues it.
     """
-    b = bucket if bucket is not None else day_bucket(F.col(ts_ms))
+    b = bucket if bucket is not None else hour_bucket(F.col(ts_ms))
     prev = with_previous(df, key, [ts_ms], [ts_ms], b)
     starts = prev.withColumn(
         "_start",
@@ -100,5 +106,5 @@ def sessionize(
             F.col(ts_ms),
         ),
     ).drop(f"prev_{ts_ms}")
-    b2 = bucket if bucket is not None else day_bucket(F.col(ts_ms))
+    b2 = bucket if bucket is not None else hour_bucket(F.col(ts_ms))
     return with_running_max(starts, key, [ts_ms], "_start", b2, "session_start_ms").drop("_start")

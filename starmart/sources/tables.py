@@ -77,8 +77,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Give an input with fewer partitions than cores one partition per core.
 
     Large tables arrive in many files and row groups and are left as they
-    are; a table stored in one or two row groups would otherwise keep the
-    per-row staging work on one or two cores.
+    are; a raw table stored in one row group would otherwise keep its heavy
+    per-record parsing on one core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -86,7 +86,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One source table with its declared schema (no inference)."""
-    return spread(spark.read.schema(SOURCES[name]).parquet(source_path(source_dir, name)))
+    return spark.read.schema(SOURCES[name]).parquet(source_path(source_dir, name))
 
 
 def log_events(spark: SparkSession, source_dir: str) -> DataFrame:
