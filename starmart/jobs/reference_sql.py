@@ -99,10 +99,11 @@ _SONGS = (
     "FROM ss WHERE song_id IS NOT NULL)"
 )
 _LATEST = (
-    "latest AS (SELECT userId AS user_id, arg_max(firstName, k) AS first_name, arg_max(lastName, k) AS last_name, "
-    "arg_max(gender, k) AS gender, arg_max(level, k) AS level FROM ("
-    "SELECT *, struct_pack(a := ts, b := level, c := firstName, d := lastName, e := gender) AS k "
-    "FROM se WHERE page = 'NextSong' AND userId IS NOT NULL) GROUP BY userId)"
+    "latest AS (SELECT user_id, first_name, last_name, gender, level FROM ("
+    "SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level, "
+    "row_number() OVER (PARTITION BY userId ORDER BY ts DESC, level DESC NULLS LAST, firstName DESC NULLS LAST, "
+    "lastName DESC NULLS LAST, gender DESC NULLS LAST) AS rn "
+    "FROM se WHERE page = 'NextSong' AND userId IS NOT NULL) WHERE rn = 1)"
 )
 
 STAGE_EVENTS_SQL = f"WITH {STAGED} SELECT * FROM se"

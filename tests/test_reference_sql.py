@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from starmart.jobs import activity_jobs as aj
@@ -71,3 +73,31 @@ def test_matches_reference(spark, name):
     assert df.columns == cols, f"columns {df.columns} vs {cols}"
     problems = diff(df.collect(), ref)
     assert not problems, "\n".join(problems)
+
+
+# On the odd-rows copy some song plays of listeners have no gender, so every job
+# built on the users dimension must fail its NOT NULL check there.
+FAIL_ON_ODD = {"build_users", "user_share_by_level", "user_share_by_gender", "artist_plays_by_level",
+               "star_orphan_keys"}
+
+
+def _odd_dir():
+    path = sf_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale factors")
+    return path
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - FAIL_ON_ODD))
+def test_matches_reference_on_odd_rows(spark, name):
+    source = _odd_dir()
+    df = JOBS[name](spark, source)
+    cols, ref = duckdb_rows(source, REFERENCE_SQL[name])
+    problems = diff(df.collect(), ref)
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", sorted(FAIL_ON_ODD))
+def test_users_guard_fails_on_odd_rows(spark, name):
+    with pytest.raises(Exception, match="NULL in required column users"):
+        JOBS[name](spark, _odd_dir()).collect()
