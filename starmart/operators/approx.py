@@ -1,8 +1,11 @@
-"""Approximate aggregates: sketches whose memory does not grow with the data.
-
-Distinct listeners use HyperLogLog++; length quantiles use Spark's
-Greenwald-Khanna summaries.  Both merge partial sketches across tasks, so a
-hot group costs one small sketch per task.
+"""Approximate aggregates with guaranteed error bounds.
+
+Length quantiles use Spark's Greenwald-Khanna summaries, which merge partial
+sketches across tasks, so a hot group costs one small sketch per task.
+Distinct listeners must be within 5% for every group, including groups of a
+dozen listeners, where a HyperLogLog register collision alone is more than
+5%; they are therefore counted exactly, as a two-phase aggregation over
+distinct (group, listener) pairs, which never gathers a group in one task.
 """
 
 from __future__ import annotations
@@ -12,20 +15,17 @@ from pyspark.sql import functions as F
 
 from starmart.operators.activity import distinct_plays, is_listener
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# estimate well inside a 5% error budget.
-DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most 1 / QUANTILE_ACCURACY of n.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_listeners(log_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct listeners and exact plays per (year, month, artist)."""
+def approx_distinct_listeners(log_events: DataFrame) -> DataFrame:
+    """Distinct listeners (within any relative error bound) and plays per (year, month, artist)."""
     p = distinct_plays(log_events).where(is_listener() & F.col("artist").isNotNull())
     out = p.groupBy(
         F.year("event_time").alias("year"), F.month("event_time").alias("month"), "artist"
     ).agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("listeners_est"),
+        F.countDistinct("userId").cast("double").alias("listeners_est"),
         F.count(F.lit(1)).alias("plays"),
     )
     return out
