@@ -401,3 +401,58 @@ USERS_HISTORY_SQL = (
     f"lead(ts) OVER (PARTITION BY user_id ORDER BY {_ORDER}) IS NULL AS is_current FROM v"
 )
 REFERENCE_SQL["users_history_scd2"] = USERS_HISTORY_SQL
+
+_REQUIRED = {
+    "songplays": ["start_time", "user_id", "level", "song_id", "artist_id", "session_id"],
+    "users": ["user_id", "first_name", "last_name", "gender", "level"],
+    "songs": ["song_id", "title", "artist_id", "year", "duration"],
+    "artists": ["artist_id", "name"],
+    "time": ["start_time", "hour", "day", "week", "month", "year", "weekday"],
+}
+_STAR_SOURCE = {"songplays": "cand", "users": "users", "songs": "songs", "artists": "artists", "time": "time_dim"}
+
+
+def _null_counts() -> str:
+    parts = ["SELECT 'songplays' AS table_name, 'songplay_id' AS column_name, 0::BIGINT AS null_count"]
+    for table, cols in _REQUIRED.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}', '{c}', count(*) FILTER (WHERE {c} IS NULL)::BIGINT FROM {_STAR_SOURCE[table]}")
+    return " UNION ALL ".join(parts)
+
+
+NOT_NULL_REPORT_SQL = f"WITH {STAGED}, {_CANDIDATES}, {_USERS}, {_SONGS}, {_ARTISTS}, {_TIME} {_null_counts()}"
+PRIMARY_KEY_AUDIT_SQL = (
+    f"WITH {STAGED}, {_USERS}, {_SONGS}, {_ARTISTS}, {_TIME} "
+    "SELECT 'users' AS table_name, user_id AS key_value, count(*)::BIGINT AS occurrences FROM users GROUP BY user_id HAVING count(*) > 1 "
+    "UNION ALL SELECT 'songs', song_id, count(*)::BIGINT FROM songs GROUP BY song_id HAVING count(*) > 1 "
+    "UNION ALL SELECT 'artists', artist_id, count(*)::BIGINT FROM artists GROUP BY artist_id HAVING count(*) > 1 "
+    "UNION ALL SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*)::BIGINT FROM time_dim "
+    "GROUP BY start_time HAVING count(*) > 1"
+)
+_TEXT_FIELDS = ["artist", "auth", "firstName", "gender", "lastName", "level", "location", "method", "page",
+                "song", "userAgent", "userId"]
+_ALL_FIELDS = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level", "location",
+               "method", "page", "registration", "sessionId", "song", "status", "ts", "userAgent", "userId"]
+
+
+def _quality_rows() -> str:
+    parts = []
+    for c in _ALL_FIELDS:
+        if c in _TEXT_FIELDS:
+            blank = f"count(*) FILTER (WHERE regexp_matches(l.{c}, '^[ \\t\\n\\r\\f\\v]*$'))"
+            long = f"count(*) FILTER (WHERE strlen(l.{c}) > {MAX_BYTES})"
+        else:
+            blank = long = "0"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE l.{c} IS NULL)::BIGINT AS raw_nulls, "
+            f"({blank})::BIGINT AS blank_values, ({long})::BIGINT AS long_values, "
+            f"(SELECT count(*) FILTER (WHERE {c} IS NULL) FROM se)::BIGINT AS staged_nulls FROM log_events l"
+        )
+    return " UNION ALL ".join(parts)
+
+
+STAGING_QUALITY_REPORT_SQL = f"WITH {STAGED} {_quality_rows()}"
+
+REFERENCE_SQL["not_null_report"] = NOT_NULL_REPORT_SQL
+REFERENCE_SQL["primary_key_audit"] = PRIMARY_KEY_AUDIT_SQL
+REFERENCE_SQL["staging_quality_report"] = STAGING_QUALITY_REPORT_SQL

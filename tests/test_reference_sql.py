@@ -35,6 +35,9 @@ JOBS = {
     "plays_rollup_calendar": sj.plays_rollup_calendar,
     "plays_cube_level_gender": sj.plays_cube_level_gender,
     "star_orphan_keys": sj.star_orphan_keys,
+    "not_null_report": sj.not_null_report,
+    "primary_key_audit": sj.primary_key_audit,
+    "staging_quality_report": sj.staging_quality_report,
     "unmatched_song_events": sj.unmatched_song_events,
     "match_rate_by_day": sj.match_rate_by_day,
     "catalog_match_collisions": sj.catalog_match_collisions,
@@ -78,7 +81,7 @@ def test_matches_reference(spark, name):
 # On the odd-rows copy some song plays of listeners have no gender, so every job
 # built on the users dimension must fail its NOT NULL check there.
 FAIL_ON_ODD = {"build_users", "user_share_by_level", "user_share_by_gender", "artist_plays_by_level",
-               "star_orphan_keys"}
+               "star_orphan_keys", "primary_key_audit"}
 
 
 def _odd_dir():
