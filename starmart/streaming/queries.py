@@ -115,10 +115,13 @@ def late_drop_counts(spark: SparkSession, source: str, work: str, lateness: str
     """Plays per one-hour window, dropping rows later than ``lateness`` behind the latest event time.
 
     Rows are taken in arrival order, ``max_files`` files per micro-batch, so
-    the watermark advances as the files arrive and late rows stop counting.
+    the watermark advances as the files arrive.  An aggregation alone may
+    still count a late row; the deduplication step filters every row behind
+    the watermark, so late rows reliably stop counting (and each record
+    counts once).
     """
     plays = stream_table(spark, source, LOG_EVENTS, max_files).where(F.col("page") == NEXT_SONG)
-    timed = plays.withColumn("event_time", event_time()).withWatermark("event_time", lateness)
+    timed = deduplicated(plays, lateness)
     counts = timed.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("plays")
     ).select(F.col("w.start").alias("ws"), F.col("w.end").alias("we"), "plays")
