@@ -204,3 +204,15 @@ def test_full_run_on_clean_raw_files(spark):
     assert wh.read(catalog.QUARANTINE_LINES).count() == 1
     again = {r[0]: r[1] for r in run_etl(wh, lines, files).collect()}
     assert again == got
+
+
+def test_field_mapping_feeds_columns_by_position(spark):
+    # a made-up log whose writer renamed two keys
+    renamed = {("user" if k == "userId" else "sid" if k == "sessionId" else k): v for k, v in GOOD.items()}
+    df = spark.createDataFrame([("f", 1, json.dumps(renamed))], "file_path string, line_no bigint, line string")
+    from starmart import schemas
+    keys = ["user" if k == "userId" else "sid" if k == "sessionId" else k for k in schemas.LOG_FIELDS]
+    row = classify_log_lines(df, keys=keys).collect()[0]
+    assert (row["outcome"], row["userId"], row["sessionId"]) == ("good", "10", "500000051")
+    with pytest.raises(ValueError):
+        classify_log_lines(df, keys=keys[:-1])
