@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numeric import ratio
 from starmart.functions.time import from_epoch_millis, weekday_sunday0
+from starmart.operators.ranks import value_at_rank
 from starmart.operators.sequences import hour_bucket, sessionize, with_previous
 
 NEXT_SONG = "NextSong"
@@ -237,30 +238,26 @@ def sessions_by_gap(log_events: DataFrame, gap_minutes: float = 30) -> DataFrame
 def time_between_plays(log_events: DataFrame) -> DataFrame:
     """Per listener with two or more plays: number, mean, median and longest gap in seconds.
 
-    The exact median is found from the count of each distinct gap value, so
-    the ordered step sees distinct values, not plays.
+    Gaps are whole milliseconds; the exact median is found by radix selection
+    (``starmart.operators.ranks``), so no listener's gaps are ever sorted in
+    one task.
     """
     p = listener_plays(log_events).select("userId", "ts")
     prev = with_previous(p, "userId", ["ts"], ["ts"], hour_bucket(F.col("ts")))
     gaps = prev.where(F.col("prev_ts").isNotNull()).select(
-        "userId", ((F.col("ts") - F.col("prev_ts")) / F.lit(1000.0)).alias("gap")
-    )
+        "userId", (F.col("ts") - F.col("prev_ts")).alias("gap_ms")
+    ).checkpoint()
     stats = gaps.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap"), F.max("gap").alias("max_gap")
-    )
-    values = gaps.groupBy("userId", "gap").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("userId").orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.withColumn("_upto", F.sum("_c").over(w)).join(stats.select("userId", "gaps"), "userId")
-    lo = F.floor((F.col("gaps") + 1) / 2)
-    hi = F.floor(F.col("gaps") / 2) + 1
-    # the value at rank r is the first distinct value whose running count reaches r
-    picks = ranked.groupBy("userId").agg(
-        F.min(F.when(F.col("_upto") >= lo, F.col("gap"))).alias("_lo"),
-        F.min(F.when(F.col("_upto") >= hi, F.col("gap"))).alias("_hi"),
-    )
-    return stats.join(picks, "userId").select(
-        "userId", "gaps", "mean_gap", ((F.col("_lo") + F.col("_hi")) / 2).alias("median_gap"), "max_gap"
+        F.count(F.lit(1)).alias("gaps"),
+        (F.avg("gap_ms") / F.lit(1000.0)).alias("mean_gap"),
+        (F.max("gap_ms") / F.lit(1000.0)).alias("max_gap"),
     )
+    n = F.col("gaps")
+    requests = stats.select("userId", F.lit("lo").alias("which"), F.floor((n + 1) / 2).alias("rank")).unionByName(
+        stats.select("userId", F.lit("hi").alias("which"), (F.floor(n / 2) + 1).alias("rank")))
+    middle = value_at_rank(gaps, "userId", "gap_ms", requests)
+    median = middle.groupBy("userId").agg((F.sum("gap_ms") / F.lit(2000.0)).alias("median_gap"))
+    return stats.join(median, "userId").select("userId", "gaps", "mean_gap", "median_gap", "max_gap")
 
 
 def level_changes(log_events: DataFrame) -> DataFrame:
