@@ -31,8 +31,8 @@ def utc_date(ms: Column) -> Column:
 def calendar_parts(ts: Column, true_weekday: bool = False) -> dict[str, Column]:
     """Hour, day of month, ISO week, month, year and weekday of a timestamp.
 
-    By default ``weekday`` repeats the week number, which is how the warehouse
-    load has always filled it; ``true_weekday`` gives the day of the week with
+    By default ``weekday`` repeats the week number, as the time dimension's
+    existing rows hold it; ``true_weekday`` gives the day of the week with
     Sunday 0 to Saturday 6.
     """
     week = F.weekofyear(ts)

@@ -6,7 +6,7 @@ title, artist name and whole-second length, with a surrogate id.  ``users``,
 its columns, so conflicting source records give several rows per key unless
 the one-per-key variants in ``starmart.operators.dimensions`` are used.
 
-Options reproduce documented corrections of the classic load:
+Options switch on stricter readings of the star schema:
 ``next_song_only`` keeps only song plays, ``location="event"`` keeps the
 listener's location, ``true_weekday`` fills the weekday with the day of the
 week, and ``precise`` keeps exact coordinates.
