@@ -456,3 +456,38 @@ STAGING_QUALITY_REPORT_SQL = f"WITH {STAGED} {_quality_rows()}"
 REFERENCE_SQL["not_null_report"] = NOT_NULL_REPORT_SQL
 REFERENCE_SQL["primary_key_audit"] = PRIMARY_KEY_AUDIT_SQL
 REFERENCE_SQL["staging_quality_report"] = STAGING_QUALITY_REPORT_SQL
+
+_FACT_ORPHANS = (
+    "(SELECT count(*) FROM cand c WHERE c.user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) "
+    "OR c.user_id IS NULL OR c.song_id IS NULL OR c.artist_id IS NULL OR c.start_time IS NULL "
+    "OR c.song_id NOT IN (SELECT song_id FROM songs WHERE song_id IS NOT NULL) "
+    "OR c.artist_id NOT IN (SELECT artist_id FROM artists WHERE artist_id IS NOT NULL) "
+    "OR c.start_time NOT IN (SELECT start_time FROM time_dim WHERE start_time IS NOT NULL))"
+)
+
+
+def _integrity_row(table: str, source: str, key: str, orphans: str) -> str:
+    nulls = " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in _REQUIRED[table])
+    return (
+        f"SELECT '{table}' AS table_name, count(*)::BIGINT AS row_count, "
+        f"(SELECT count(*) FROM (SELECT {key} FROM {source} GROUP BY {key}))::BIGINT AS distinct_keys, "
+        f"(SELECT count(*) FROM (SELECT {key} FROM {source} GROUP BY {key} HAVING count(*) > 1))::BIGINT AS duplicated_keys, "
+        f"coalesce(sum({nulls}), 0)::BIGINT AS required_nulls, {orphans}::BIGINT AS orphan_rows FROM {source}"
+    )
+
+
+_FACT_NULLS = " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in _REQUIRED["songplays"])
+STAR_INTEGRITY_REPORT_SQL = (
+    f"WITH {STAGED}, {_CANDIDATES}, {_USERS}, {_SONGS}, {_ARTISTS}, {_TIME} "
+    # fact ids are unique by construction, so its distinct keys are its rows
+    f"SELECT 'songplays' AS table_name, count(*)::BIGINT AS row_count, count(*)::BIGINT AS distinct_keys, "
+    f"0::BIGINT AS duplicated_keys, coalesce(sum({_FACT_NULLS}), 0)::BIGINT AS required_nulls, "
+    f"{_FACT_ORPHANS}::BIGINT AS orphan_rows FROM cand UNION ALL "
+    + " UNION ALL ".join([
+        _integrity_row("users", "users", "user_id", "0"),
+        _integrity_row("songs", "songs", "song_id", "0"),
+        _integrity_row("artists", "artists", "artist_id", "0"),
+        _integrity_row("time", "time_dim", "start_time", "0"),
+    ])
+)
+REFERENCE_SQL["star_integrity_report"] = STAR_INTEGRITY_REPORT_SQL

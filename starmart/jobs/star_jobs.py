@@ -190,6 +190,14 @@ def star_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.star_orphan_keys(star_schema(spark, source_dir))
 
 
+def star_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct and duplicated keys, required NULLs and orphan fact rows per star table,
+    over the star rows built without guards, so the report shows what a load would reject."""
+    built = star_schema(spark, source_dir, check=False)
+    required = {t: [c for c in cols if not (t == "songplays" and c == "songplay_id")] for t, cols in REQUIRED.items()}
+    return analytics.star_integrity_report(built, required, schemas.PRIMARY_KEYS)
+
+
 # -- matching and catalog quality --------------------------------------------
 
 def unmatched_song_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ JOBS = {
     "plays_cube_level_gender": sj.plays_cube_level_gender,
     "star_orphan_keys": sj.star_orphan_keys,
     "not_null_report": sj.not_null_report,
+    "star_integrity_report": sj.star_integrity_report,
     "primary_key_audit": sj.primary_key_audit,
     "staging_quality_report": sj.staging_quality_report,
     "unmatched_song_events": sj.unmatched_song_events,
