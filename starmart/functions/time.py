@@ -23,6 +23,11 @@ def to_epoch_millis(col: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), col)
 
 
+def as_timestamp(col: Column) -> Column:
+    """A value as a UTC wall-clock timestamp; a no-op on staged ``ts`` columns."""
+    return col.cast("timestamp_ntz")
+
+
 def utc_date(ms: Column) -> Column:
     """The UTC calendar date of epoch milliseconds."""
     return F.to_date(from_epoch_millis(ms))
