@@ -11,7 +11,6 @@ left half appended.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +36,14 @@ def ensure_journal(spark: SparkSession, db: str) -> None:
     )
 
 
+def _text(value: str) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _record(spark: SparkSession, db: str, run_id: str, step: str, state: str, before: int, rows: int) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(run_id, step, state, before, rows, now)], JOURNAL_SCHEMA).write.insertInto(
-        qualified(db, JOURNAL)
+    spark.sql(
+        f"INSERT INTO {qualified(db, JOURNAL)} VALUES "
+        f"({_text(run_id)}, {_text(step)}, {_text(state)}, {int(before)}, {int(rows)}, localtimestamp())"
     )
 
 
