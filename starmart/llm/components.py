@@ -1,0 +1,27 @@
+"""Connected components of a graph that is spread over a cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges (a, b) the smallest node reachable from every node: (node, component).
+
+    In each round every node ties itself and its neighbours to the smallest
+    among them, which turns each component into a star around its smallest
+    node. Paths shrink by half or more a round, so a few rounds do. Nodes
+    without an edge to another node have no row.
+    """
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = F.least("a", F.min("b").over(Window.partitionBy("a")))
+        tied = both.select("a", "b", least.alias("least"))
+        edges = tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
