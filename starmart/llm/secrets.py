@@ -15,8 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Up to 40 characters before a candidate, and the candidate: 16 or more characters of keys, a digit among them.
-CANDIDATE = r"(?s)(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,64}[0-9])[A-Za-z0-9+/_\-]{16,}"
+#: 16 or more characters that keys are made of; those without a digit are passed over.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+"
+#: Characters before a candidate that are looked at.
 BEFORE = 40
 #: Words that name a credential.
 CREDENTIAL_WORDS = ["token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key", "credential", "auth"]
@@ -30,7 +31,7 @@ REDACTED = "[secret removed]"
 
 def candidates(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """Every distinct candidate of each text with the characters before it and its features."""
-    cut = F.regexp_extract_all(F.col(text), F.lit(f"(.{{0,{BEFORE}}}?)({CANDIDATE})".replace("(?s)", "", 1)), F.lit(2))
+    cut = F.filter(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda c: c.rlike("[0-9]"))
     found = docs.select(*keep, text, F.explode(F.array_distinct(cut)).alias("candidate"))
     place = F.instr(F.col(text), F.col("candidate"))
     before = F.substring(F.col(text), F.greatest(F.lit(1), place - BEFORE), F.least(place - 1, F.lit(BEFORE)))
@@ -60,7 +61,7 @@ def labelled_findings(spark, per_kind: int = 400) -> DataFrame:
 
     Every row follows from its number by hashing, so training repeats exactly.
     """
-    rows = spark.range(per_kind * 8).select("id", (F.col("id") % 8).alias("kind"), F.sha2(F.col("id").cast("string"), 256).alias("hex"))
+    rows = spark.range(0, per_kind * 8, 1, 2).select("id", (F.col("id") % 8).alias("kind"), F.sha2(F.col("id").cast("string"), 256).alias("hex"))
     base64 = F.translate(F.base64(F.unhex("hex")), "=", "")
     digits = F.regexp_replace("hex", "[a-f]", "")
     word = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(9)), lambda i: F.element_at(F.array(*map(F.lit, COMMON_PAIRS)), (F.pmod(F.xxhash64("id", i), F.lit(24)) + 1).cast("int"))), "")
