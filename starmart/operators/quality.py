@@ -25,7 +25,7 @@ def duplicate_log_rows(log_events: DataFrame) -> DataFrame:
 
 def late_log_rows(log_events: DataFrame) -> DataFrame:
     """Records filed under another day than the UTC day of their time, by lateness."""
-    file_date = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1))
+    file_date = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
     ev = log_events.select(
         file_date.alias("file_date"),
         F.to_date(from_epoch_millis(F.col("ts"))).alias("event_date"),
