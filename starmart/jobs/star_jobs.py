@@ -30,6 +30,17 @@ def star_schema(spark: SparkSession, source_dir: str, check: bool = True) -> dic
     return star.build_star(events, songs, check=check)
 
 
+def plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact rows without ids, which no question reads."""
+    return star.distinct_songplays(*staged(spark, source_dir))
+
+
+def star_without_ids(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The star schema with the fact rows not numbered."""
+    events, songs = staged(spark, source_dir)
+    return star.build_star(events, songs) | {"songplays": star.distinct_songplays(events, songs)}
+
+
 # -- staging ---------------------------------------------------------------
 
 def stage_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,12 +162,12 @@ def user_share_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def plays_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = star_schema(spark, source_dir)
+    built = star_without_ids(spark, source_dir)
     return analytics.plays_by_month(built["songplays"], built["time"])
 
 
 def artist_plays_by_level(spark: SparkSession, source_dir: str, name: str = analytics.DEFAULT_ARTIST) -> DataFrame:
-    built = star_schema(spark, source_dir)
+    built = star_without_ids(spark, source_dir)
     return analytics.artist_plays_by_level(built["songplays"], built["users"], built["artists"], name)
 
 
@@ -164,30 +175,30 @@ def artist_listeners_by_level(spark: SparkSession, source_dir: str,
                               name: str = analytics.DEFAULT_ARTIST) -> DataFrame:
     events, s = staged(spark, source_dir)
     return analytics.artist_listeners_by_level(
-        star.build_songplays(events, s), star.build_artists(s), dimensions.users_latest(events), name
+        star.distinct_songplays(events, s), star.build_artists(s), dimensions.users_latest(events), name
     )
 
 
 def artist_distinct_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.artist_distinct_listeners(songplays(spark, source_dir))
+    return analytics.artist_distinct_listeners(plays(spark, source_dir))
 
 
 def top_songs(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return analytics.top_songs(songplays(spark, source_dir), k)
+    return analytics.top_songs(plays(spark, source_dir), k)
 
 
 def plays_rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = star_schema(spark, source_dir)
+    built = star_without_ids(spark, source_dir)
     return analytics.plays_rollup_calendar(built["songplays"], built["time"])
 
 
 def plays_cube_level_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     events, s = staged(spark, source_dir)
-    return analytics.plays_cube_level_gender(star.build_songplays(events, s), dimensions.users_latest(events))
+    return analytics.plays_cube_level_gender(star.distinct_songplays(events, s), dimensions.users_latest(events))
 
 
 def star_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.star_orphan_keys(star_schema(spark, source_dir))
+    return analytics.star_orphan_keys(star_without_ids(spark, source_dir))
 
 
 def star_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:

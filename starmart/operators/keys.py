@@ -33,7 +33,8 @@ def dense_ids(
     """
     cols = df.columns
     n_buckets = buckets or shuffle_partitions(df.sparkSession)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)).cast("int")
+    # never null: a null check on one side of the join below would keep it from sharing the exchange
+    bucket = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)).cast("int"), F.lit(0))
     distinct = df.distinct().withColumn("_bucket", bucket).repartition(n_buckets, "_bucket")
     order = [F.col(c).asc_nulls_first() for c in cols]
     numbered = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))

@@ -79,6 +79,25 @@ def songplay_candidates(
     )
 
 
+def checked_candidates(
+    events: DataFrame,
+    songs: DataFrame,
+    next_song_only: bool = False,
+    location: str = "artist",
+    check: bool = True,
+) -> DataFrame:
+    """Fact columns of all matching pairs, guarded against NULL in required ones."""
+    candidates = songplay_candidates(events, songs, next_song_only, location)
+    if check:
+        candidates = require_not_null(candidates, schemas.required_columns(schemas.SONGPLAYS)[1:], "songplays")
+    return candidates
+
+
+def distinct_songplays(events: DataFrame, songs: DataFrame, check: bool = True) -> DataFrame:
+    """The rows of the song-play fact without their ids, for questions that do not read them."""
+    return checked_candidates(events, songs, check=check).distinct()
+
+
 def build_songplays(
     events: DataFrame,
     songs: DataFrame,
@@ -89,9 +108,7 @@ def build_songplays(
     check: bool = True,
 ) -> DataFrame:
     """The song-play fact: distinct matched plays numbered from ``start``."""
-    candidates = songplay_candidates(events, songs, next_song_only, location)
-    if check:
-        candidates = require_not_null(candidates, schemas.required_columns(schemas.SONGPLAYS)[1:], "songplays")
+    candidates = checked_candidates(events, songs, next_song_only, location, check)
     return dense_ids(candidates, "songplay_id", start=start, buckets=buckets)
 
 

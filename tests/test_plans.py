@@ -22,6 +22,19 @@ def test_star_jobs_stay_in_the_jvm_without_nested_loops(spark):
             assert bad not in text, f"{job.__name__}: {bad}"
 
 
+def test_the_fact_is_computed_once(spark):
+    fact = star_jobs.songplays(spark, sf_dir("sf0.001"))
+    fact.collect()
+    final = plan(fact).split("Initial Plan")[0]
+    assert final.count("log_events.parquet") == 1
+    assert "ReusedExchange" in final
+
+
+def test_questions_do_not_number_the_fact(spark):
+    for job in (star_jobs.plays_by_month, star_jobs.top_songs, star_jobs.artist_plays_by_level):
+        assert "_bucket" not in plan(job(spark, sf_dir("sf0.001"))), job.__name__
+
+
 def test_filters_and_columns_reach_the_staging_scan(spark):
     wh = staged_warehouse(spark, sf_dir("sf0.001"), "plan_pushdown")
     text = plan(analytics.user_share_by_level(star.build_users(wh.read("staging_events"))))
