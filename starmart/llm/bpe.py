@@ -51,25 +51,44 @@ def read_vocabulary(path: str) -> dict:
     }
 
 
+class Compatible(dict):
+    """Whether merging the text of two tokens leaves exactly these two, for pairs (a, b).
+
+    It does unless a merge across the border comes before the merges that build
+    a and b. Of equal merges the leftmost goes first.
+    """
+
+    def __init__(self, rank: dict, left: dict, right: dict):
+        super().__init__()
+        self.rank, self.left, self.right = rank, left, right
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        a, b = pair
+        self[pair] = found = all(
+            (rank := self.rank.get((x, y), NEVER)) >= x_ends or rank > y_ends
+            for x, x_ends in self.right[a]
+            for y, y_ends in self.left[b]
+        )
+        return found
+
+
 class Encoder(dict):
     """Maps a piece of text to its token ids, remembering the pieces it has met."""
 
-    def __init__(self, vocabulary: dict, remembered: int = 300_000):
+    def __init__(self, vocabulary: dict, remembered: int = 250_000):
         super().__init__()
         self.remembered = remembered
         self.letters = dict(enumerate(byte_letters()))
         ids = vocabulary["ids"]
         self.size = {i: len(t) for t, i in ids.items()}
-        self.rank = {}
-        halves = {}
+        ranks, halves = {}, {}
         for rank, (a, b) in enumerate(vocabulary["merges"]):
             pair = ids[a], ids[b]
-            self.rank[pair] = rank
+            ranks[pair] = rank
             halves.setdefault(ids[a + b], (rank, *pair))
-        self.left = {i: self._edge(i, halves, 1) for i in self.size}
-        self.right = {i: self._edge(i, halves, 2) for i in self.size}
+        left, right = ({i: self._edge(i, halves, side) for i in self.size} for side in (1, 2))
+        self.compatible = Compatible(ranks, left, right)
         self.shorter = {i: next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None) for t, i in ids.items()}
-        self.fits: dict[tuple[int, int], bool] = {}
         self.matches = ahocorasick.Automaton()
         for t, i in ids.items():
             self.matches.add_word(t, i)
@@ -85,28 +104,16 @@ class Encoder(dict):
                 return edge
             ends, token = halves[token][0], halves[token][side]
 
-    def compatible(self, a: int, b: int) -> bool:
-        """Whether merging the text of a and b leaves exactly these two tokens.
-
-        It does unless a merge across the border comes before the merges that
-        build a and b. Of equal merges the leftmost goes first.
-        """
-        known = self.fits.get((a, b))
-        if known is None:
-            known = self.fits[a, b] = all(
-                (rank := self.rank.get((x, y), NEVER)) >= x_ends or rank > y_ends
-                for x, x_ends in self.right[a]
-                for y, y_ends in self.left[b]
-            )
-        return known
-
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        found = self.tokens(piece.encode().decode("latin-1").translate(self.letters))
+        found = self.encode_piece(piece)
         if len(self) >= self.remembered:
             self.clear()
         self[piece] = found
         return found
 
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
+        return self.tokens(piece.encode().decode("latin-1").translate(self.letters))
+
     def tokens(self, piece: str) -> tuple[int, ...]:
         size, compatible, shorter = self.size, self.compatible, self.shorter
         longest = [0] * len(piece)
@@ -116,7 +123,7 @@ class Encoder(dict):
         dead_ends = set()
         at, token = 0, longest[0]
         while True:
-            while token is not None and (at + size[token] in dead_ends or chosen and not compatible(chosen[-1], token)):
+            while token is not None and (at + size[token] in dead_ends or chosen and not compatible[chosen[-1], token]):
                 token = shorter[token]
             if token is None:
                 dead_ends.add(at)
@@ -140,8 +147,12 @@ class SpacedWords(dict):
         self.pieces = regex.compile(PIECES)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(chain.from_iterable(map(self.encoder.__getitem__, self.pieces.findall(" " + word))))
-        if len(self) >= self.encoder.remembered:
+        pieces = [" " + word] if word.isascii() and word.isalpha() else self.pieces.findall(" " + word)
+        if len(pieces) == 1:  # remembered here, so not in the encoder as well
+            found = self.encoder.encode_piece(pieces[0])
+        else:
+            found = tuple(chain.from_iterable(map(self.encoder.__getitem__, pieces)))
+        if len(self) >= 2 * self.encoder.remembered:
             self.clear()
         self[word] = found
         return found
