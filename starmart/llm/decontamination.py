@@ -3,12 +3,16 @@
 Windows of every document and of the benchmark items get a SimHash: 64 bits of
 which few differ between similar windows. The fingerprints are cut into one
 block more than bits may differ, so similar ones agree in a whole block, and a
-table per block finds all of them. Each candidate place is then compared with
-its whole item, by the weighted similarity of their word shingles.
+table per block finds all of them. One changed word can flip more bits than that,
+so some shingles of each item are looked up as they are: one more than a similar
+copy can lack. Around each candidate place the most similar window is then found
+by comparing it with the whole item, by the weighted similarity of their word
+shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -99,6 +103,54 @@ class ItemFinder:
         prints = Fingerprints(words) if self.items else None
         self.places = {size: np.array(found) for size, found in places.items()}
         self.indexes = {size: PrintIndex(prints.of(words.bounds[p[:, 0]] + p[:, 1], size)) for size, p in self.places.items()}
+        self.shingles = np.split(words.windows(shingle)[1], np.cumsum([c.total() for _, _, c in self.items])[:-1])
+        self.anchors = self._anchors()
+
+    def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Shingles of which every similar copy holds one: their hashes, in order, and the item and place of each.
+
+        A copy lacks at most the share ``1 - similarity`` of an item's shingles.
+        Of each item those are taken that stand in the fewest items.
+        """
+        if not self.items:
+            return np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
+        known, often = np.unique(np.concatenate(self.shingles), return_counts=True)
+        hashes, places = [], []
+        for k, own in enumerate(self.shingles):
+            lacking = len(own) - math.ceil(self.similarity * len(own) - 1e-9)
+            at = np.argsort(often[np.searchsorted(known, own)], kind="stable")[: lacking + 1]
+            hashes.append(own[at])
+            places.append(np.column_stack([np.full(len(at), k), at]))
+        hashes, places = np.concatenate(hashes), np.concatenate(places)
+        order = np.argsort(hashes, kind="stable")
+        return hashes[order], places[order]
+
+    def _best_window(self, text: list[bytes], hashes: np.ndarray, k: int, guesses: set[int]) -> tuple[int, float]:
+        """First word and similarity of the window near the guessed starts that is most like item ``k``.
+
+        Shingles of the text that occur in the item, counted by their hashes, limit
+        how similar a window can be; the windows are compared from the highest limit
+        down until none can be better.
+        """
+        _, item_words, shingles = self.items[k]
+        size, n = len(item_words), len(self.shingles[k])
+        starts = np.arange(max(1 - n, min(guesses) - size), min(len(hashes), max(guesses) + size + 1))
+        first, end = np.maximum(starts, 0), np.clip(starts + n, 0, len(hashes))
+        low = first[0]
+        sums = np.concatenate([[0], np.cumsum(np.isin(hashes[low : end[-1]], self.shingles[k]))])
+        shared = sums[end - low] - sums[first - low]
+        limits = shared / (n + end - first - shared)
+        able = np.flatnonzero(limits >= self.similarity)
+        guessed = np.isin(starts[able], list(guesses))
+        best = (0, 0.0)
+        for i in able[np.lexsort([starts[able], ~guessed, -limits[able]])]:
+            if limits[i] <= best[1]:
+                break
+            window = text[first[i] : max(0, starts[i] + size)]
+            alike = weighted_similarity(shingles, shingle_counts(window, self.shingle))
+            if alike > best[1]:
+                best = (int(first[i]), alike)
+        return best
 
     def find(self, texts: list[bytes]) -> list[list[tuple[int, int, float]]]:
         """For each text its items: id, first word, similarity; of several places of an item the best."""
@@ -107,23 +159,35 @@ class ItemFinder:
         if len(words.hashes) < 2 or not self.items:
             return [[] for _ in texts]
         prints = Fingerprints(words)
-        candidates = set()
+        candidates: dict[tuple[int, int], set[int]] = {}
+
+        def add(at: np.ndarray, places: np.ndarray) -> None:
+            item, offset = places.T
+            text = words.text[at]
+            for t, k, start in zip(text.tolist(), item.tolist(), (at - offset - words.bounds[text]).tolist()):
+                candidates.setdefault((t, k), set()).add(start)
+
         for size, index in self.indexes.items():
             starts = np.arange(max(0, len(words.hashes) - size + 1))
             starts = starts[words.text[starts] == words.text[starts + size - 1]]
             at, which = index.near(prints.of(starts, size))
-            item, offset = self.places[size][which].T
-            text = words.text[starts[at]]
-            candidates.update(zip(text.tolist(), item.tolist(), (starts[at] - offset - words.bounds[text]).tolist()))
+            add(starts[at], self.places[size][which])
+        starts, hashes = words.windows(self.shingle)
+        known, places = self.anchors
+        first = np.searchsorted(known, hashes)
+        hit = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes)
+        counts = np.searchsorted(known, hashes[hit], "right") - first[hit]
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        add(np.repeat(starts[hit], counts), places[np.repeat(first[hit], counts) + nth])
+        bounds = np.searchsorted(starts, words.bounds)
         split: dict[int, list[bytes]] = {}
-        for text, k, start in sorted(candidates):
-            item, item_words, shingles = self.items[k]
+        for (text, k), guesses in sorted(candidates.items()):
             if text not in split:
                 split[text] = texts[text].split()
-            window = split[text][max(0, start) : max(0, start + len(item_words))]
-            alike = weighted_similarity(shingles, shingle_counts(window, self.shingle))
+            start, alike = self._best_window(split[text], hashes[bounds[text] : bounds[text + 1]], k, guesses)
+            item = self.items[k][0]
             if alike >= max(self.similarity, found[text].get(item, (0, 0))[1] + 1e-12):
-                found[text][item] = (max(0, start), alike)
+                found[text][item] = (start, alike)
         return [[(item, *x) for item, x in sorted(f.items())] for f in found]
 
 

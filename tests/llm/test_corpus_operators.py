@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm.bpe import decode_ids, encode_texts
-from starmart.llm.decontamination import find_benchmark_items
+from starmart.llm.decontamination import ItemFinder, find_benchmark_items, shingle_counts, weighted_similarity
 from starmart.llm.lattice_model import Lattice, likelihood_report
 from starmart.llm.licenses import license_report
 from starmart.llm.repeats import remove_repeats
@@ -103,6 +103,23 @@ def test_benchmark_items_are_found_also_with_a_changed_end(spark, docs):
     assert found == {(d, i) for d in (1, 2, 3, 9) for i in (1, 2)}
 
 
+@pytest.mark.parametrize("size", [18, 50, 90, 230])
+def test_every_similar_copy_of_an_item_is_found(size):
+    item = prose(size, size).encode()
+    finder = ItemFinder([(1, item.decode())], 5, 0.8)
+    rng, own, copies = random.Random(size), shingle_counts(item.split(), 5), []
+    for _ in range(60):
+        words = item.split()
+        for _ in range(rng.randint(1, 1 + size // 40)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randint(0, 1)] = [b"other"] * rng.randint(0, 1)
+        copies.append(prose(rng.random(), 20).encode().split() + words + prose(rng.random(), 20).encode().split())
+    best = [max(weighted_similarity(own, shingle_counts(c[i : i + size], 5)) for i in range(len(c))) for c in copies]
+    found = finder.find([b" ".join(c) for c in copies])
+    assert [f[0][2] if f else None for f in found] == [b if b >= 0.8 else None for b in best]
+    assert any(0.8 <= b < 1 for b in best)
+
+
 def test_license_places(spark):
     texts = [(1, "under the MIT License. mit-license, CC BY-NC 4.0"), (2, None), (3, "GNU General Public License"), (4, "a mit licensed thing")]
     found = {r.doc_id: r for r in license_report(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
