@@ -15,38 +15,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Slices of the ring. A slice is a run of hashes between two ring points.
+#: Places on the ring. They do not depend on the number of shards, so a row's place never changes.
+SLICES = 1 << 16
 POINTS_PER_SHARD = 128
 PLACED = "slice int, from_row long, to_row long, shard int, first_slot long"
 
 
-def ring_slices(slices: int, *keys: Column) -> Column:
+def ring_slice(*keys: Column) -> Column:
     """The slice of the ring that the hash of the keys falls into."""
-    return F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int")
+    return F.pmod(F.xxhash64(*keys), F.lit(SLICES)).cast("int")
 
 
-def slice_owners(spark, shards: int, slices: int) -> list[int]:
-    """The shard of each slice's next ring point, from hashes of the points' names.
+def ring_points(spark, shards: int) -> list[tuple[int, int]]:
+    """The slice and shard of every ring point, clockwise, from hashes of the points' names.
 
     A shard's points do not depend on how many other shards there are.
     """
     points = spark.range(shards * POINTS_PER_SHARD).select(
-        (F.col("id") / POINTS_PER_SHARD).cast("int").alias("shard"),
-        F.pmod(F.xxhash64(F.lit("ring point"), "id"), F.lit(1 << 40)).alias("at"),
+        ring_slice(F.lit("ring point"), F.col("id")).alias("slice"), (F.col("id") / POINTS_PER_SHARD).cast("int").alias("shard")
     )
-    ring = sorted((p["at"], p["shard"]) for p in points.collect())
-    places = [at for at, _ in ring]
-    owners = [ring[bisect.bisect_left(places, (i * (1 << 40)) // slices) % len(ring)][1] for i in range(slices)]
-    for shard in set(range(shards)) - set(owners):  # its points all lie close before another's
-        owners[next(i for i in range(slices) if owners.count(owners[i]) > 1)] = shard
-    return owners
+    return sorted((p["slice"], p["shard"]) for p in points.collect())
 
 
-def fill_shards(counts: list[int], owners: list[int], shards: int) -> list[tuple[int, int, int, int, int]]:
+def fill_shards(counts: list[int], points: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int, int, int]]:
     """Where the rows of each slice go: (slice, first row, end, shard, slot of the first row).
 
-    Each slice first fills its owner; what finds no room moves on clockwise,
-    past full shards, once all slices had their turn.
+    Each slice first fills the shard of the next ring point; what finds no room
+    moves on clockwise, past full shards, once all slices had their turn.
     """
     total = sum(counts)
     room = [total // shards + (s < total % shards) for s in range(shards)]
@@ -60,8 +55,8 @@ def fill_shards(counts: list[int], owners: list[int], shards: int) -> list[tuple
             used[shard] += taken
         return start + taken
 
-    left = [place(i, 0, owners[i]) for i in range(len(counts))]
-    roomy = [(i, shard) for i, shard in enumerate(owners) if used[shard] < room[shard]]
+    left = [place(i, 0, points[bisect.bisect_left(points, (i, 0)) % len(points)][1]) for i in range(len(counts))]
+    roomy = [x for x in points if used[x[1]] < room[x[1]]]
     for part, start in enumerate(left):
         while start < counts[part]:
             _, shard = roomy[bisect.bisect_left(roomy, (part, 0)) % len(roomy)]
@@ -79,15 +74,13 @@ def deal_into_shards(rows: DataFrame, shards: int, keys: list[str]) -> DataFrame
     their own in any order. No rows give no rows. Columns already named
     ``shard`` or ``slot`` are replaced.
 
-    The driver sees one count for each of ``shards * POINTS_PER_SHARD`` slices,
-    whatever the number of rows.
+    The driver sees one count for each of ``SLICES`` slices, whatever the number
+    of rows.
     """
     spark = rows.sparkSession
-    slices = shards * POINTS_PER_SHARD
-    owners = slice_owners(spark, shards, slices)
-    sliced = rows.drop("shard", "slot").withColumn("_slice", ring_slices(slices, *keys))
+    sliced = rows.drop("shard", "slot").withColumn("_slice", ring_slice(*keys))
     found = dict(sliced.groupBy("_slice").count().collect())
-    placed = fill_shards([found.get(i, 0) for i in range(slices)], owners, shards)
+    placed = fill_shards([found.get(i, 0) for i in range(SLICES)], ring_points(spark, shards), shards)
     places = F.broadcast(spark.createDataFrame(placed, PLACED))
     numbered = sliced.withColumn("_row", F.row_number().over(Window.partitionBy("_slice").orderBy(*keys)) - 1)
     here = (numbered["_slice"] == places["slice"]) & (numbered["_row"] >= places["from_row"]) & (numbered["_row"] < places["to_row"])

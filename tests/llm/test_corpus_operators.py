@@ -16,7 +16,7 @@ from starmart.llm.lattice_model import Lattice, likelihood_report
 from starmart.llm.licenses import license_report
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.secrets import redact_secrets
-from starmart.llm.sharding import document_shards
+from starmart.llm.sharding import deal_into_shards, document_shards
 from starmart.llm.shingle_join import join_similar, one_of_each_group
 from starmart.llm.toxicity import score_toxicity, train_toxicity
 from starmart.llm.vector_search import top_products
@@ -136,6 +136,12 @@ def test_shards_differ_by_one_row(spark, docs):
     assert document_shards(docs.limit(0), 5).count() == 0
 
 
+def test_few_rows_move_when_a_shard_is_added(spark):
+    before, after = ({r.id: r.shard for r in deal_into_shards(spark.range(20_000), n, ["id"]).collect()} for n in (20, 21))
+    assert len(after) == 20_000 and set(after.values()) == set(range(21))
+    assert sum(before[i] != after[i] for i in after) < 2 * 20_000 / 21
+
+
 def test_vector_search_equals_all_products(spark):
     rng = random.Random(3)
     vectors = {i: [rng.randint(-9, 9) for _ in range(6)] for i in range(400)}
