@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 16 or more characters that keys are made of; those without a digit are passed over.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+"
-#: Characters before a candidate that are looked at.
-BEFORE = 40
+#: The first group holds the 40 characters before, or all if there are fewer.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]{16})(?<=([\s\S]{40}|^[\s\S]{0,39}))([A-Za-z0-9+/_\-]{16,}+)"
 #: Words that name a credential.
 CREDENTIAL_WORDS = ["token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key", "credential", "auth"]
 #: Words before hashes and numbers that are no secret.
@@ -29,13 +28,20 @@ FEATURES = ["length", "switches", "digits", "dictionary", "assigned", "named", "
 REDACTED = "[secret removed]"
 
 
+def places(text: str, pattern: str) -> Column:
+    """All matches of a pattern with two groups: the characters before a candidate, and the candidate."""
+    before, candidate = (F.regexp_extract_all(text, F.lit(pattern), F.lit(i)) for i in (1, 2))
+    return F.zip_with(before, candidate, lambda b, c: F.struct(b.alias("before"), c.alias("candidate")))
+
+
 def candidates(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """Every distinct candidate of each text with the characters before it and its features."""
-    cut = F.filter(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda c: c.rlike("[0-9]"))
-    found = docs.select(*keep, text, F.explode(F.array_distinct(cut)).alias("candidate"))
-    place = F.instr(F.col(text), F.col("candidate"))
-    before = F.substring(F.col(text), F.greatest(F.lit(1), place - BEFORE), F.least(place - 1, F.lit(BEFORE)))
-    return with_features(found.select(*keep, "candidate", before.alias("before")))
+    """Every candidate of each text, at each of its places, with the characters before it and its features.
+
+    ``_text`` tells the texts apart.
+    """
+    found = F.filter(places(text, CANDIDATE), lambda p: p["candidate"].rlike("[0-9]"))
+    numbered = docs.withColumn("_text", F.monotonically_increasing_id())
+    return with_features(numbered.select("_text", *keep, F.explode(F.array_distinct(found)).alias("_place")).select("_text", *keep, "_place.*"))
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -90,10 +96,11 @@ def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> Pipeli
 def find_secrets(docs: DataFrame, model: PipelineModel, keep: list[str], text: str = "text") -> DataFrame:
     """The distinct secrets of every whole text: the columns ``keep``, ``candidate`` and ``score``.
 
-    Null and empty texts hold none. Repeated rows each have their own.
+    A secret that stands at several places has the highest of their scores. Null
+    and empty texts hold none. Repeated rows each have their own.
     """
     judged = model.transform(candidates(docs, keep, text)).withColumn("score", vector_to_array("probability")[1])
-    return judged.where("score >= 0.5").select(*keep, "candidate", "score")
+    return judged.where("score >= 0.5").groupBy("_text", *keep, "candidate").agg(F.max("score").alias("score")).drop("_text")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

@@ -185,3 +185,10 @@ def test_secrets_are_replaced_and_hashes_stay(spark):
     rows = [(1, f'see token = "{key}" here'), (2, f"in commit {commit} we"), (3, None), (4, "plain")]
     found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert key not in found[1] and found[1].startswith("see token") and found[2] == rows[1][1] and found[3] is None and found[4] == "plain"
+
+
+def test_a_secret_is_judged_at_each_of_its_places(spark):
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # made up for the test
+    rows = [(1, f'in commit {key} we had token = "{key}" here'), (2, f"x{key} and " + "far " * 20 + f"password={key}")]
+    found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert key not in found[1] and key not in found[2]
