@@ -1,7 +1,7 @@
 """Secrets in texts: patterns find candidates, a random forest drops false ones.
 
 Patterns that look for keys and tokens also find long words, numbers and
-hashes. A forest of decision trees, trained on labelled findings, judges each
+hashes, and what is assigned to a credential may be code or prose. A forest of decision trees, trained on labelled findings, judges each
 candidate by its length, how its characters follow each other, how much of it
 consists of common letter pairs, and the words and path before it.
 """
@@ -15,16 +15,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 16 or more characters that keys are made of; those without a digit are passed over.
+#: 16 or more characters that keys are made of.
 #: The first group holds the 40 characters before, or all if there are fewer.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]{16})(?<=([\s\S]{40}|^[\s\S]{0,39}))([A-Za-z0-9+/_\-]{16,}+)"
 #: Words that name a credential.
 CREDENTIAL_WORDS = ["token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key", "credential", "auth"]
+#: The whole value assigned to a credential, of any length and characters: up to the closing quote,
+#: or else to the next white space without punctuation at its end. The first group holds the name and the sign.
+ASSIGNED = (
+    r"(?i)(?<![a-z])((?:" + "|".join(CREDENTIAL_WORDS) + r")[\"'\])]*+\s*+[:=]{1,2}\s*+[\"']?+)"
+    r"""(?=((?<=")(?!")[^\r\n]+?(?=(?<!\\)")|(?<=')(?!')[^\r\n]+?(?=(?<!\\)')|(?!["'])\S*[^\s.,;)\]}"'>]))"""
+)
+#: What often stands after the name of a credential without being one.
+PLAIN_WORDS = ["required", "optional", "string", "none", "null", "true", "false", "missing", "invalid", "expired", "forgotten", "incorrect", "changed", "reset", "example", "undefined", "default", "hidden", "never", "request", "response", "settings", "config", "environ"]
 #: Words before hashes and numbers that are no secret.
 HARMLESS_WORDS = ["commit", "sha1", "sha256", "md5", "checksum", "digest", "uuid", "isbn", "order", "phone", "version", "revision"]
 #: The most frequent letter pairs of English.
 COMMON_PAIRS = ["th", "he", "in", "er", "an", "re", "on", "at", "en", "nd", "ti", "es", "or", "te", "of", "ed", "is", "it", "al", "ar", "st", "to", "nt", "ng"]
-FEATURES = ["length", "switches", "digits", "dictionary", "assigned", "named", "harmless", "path"]
+FEATURES = ["length", "switches", "digits", "dictionary", "assigned", "named", "harmless", "path", "signs", "spaces"]
 REDACTED = "[secret removed]"
 
 
@@ -39,7 +47,7 @@ def candidates(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
 
     ``_text`` tells the texts apart.
     """
-    found = F.filter(places(text, CANDIDATE), lambda p: p["candidate"].rlike("[0-9]"))
+    found = F.concat(places(text, CANDIDATE), places(text, ASSIGNED))
     numbered = docs.withColumn("_text", F.monotonically_increasing_id())
     return with_features(numbered.select("_text", *keep, F.explode(F.array_distinct(found)).alias("_place")).select("_text", *keep, "_place.*"))
 
@@ -58,6 +66,8 @@ def with_features(findings: DataFrame) -> DataFrame:
         "assigned": before.rlike("[=:]\\s*[\"']?$").cast("double"),
         "named": any_of(CREDENTIAL_WORDS),
         "harmless": any_of(HARMLESS_WORDS),
+        "signs": share(r"[^\p{L}\p{N}\s]"),
+        "spaces": share(r"\s"),
         "path": (before.rlike(r"[/\\.]$") | value.contains("/")).cast("double"),
     })
 
@@ -67,12 +77,16 @@ def labelled_findings(spark, per_kind: int = 400) -> DataFrame:
 
     Every row follows from its number by hashing, so training repeats exactly.
     """
-    rows = spark.range(0, per_kind * 8, 1, 2).select("id", (F.col("id") % 8).alias("kind"), F.sha2(F.col("id").cast("string"), 256).alias("hex"))
+    rows = spark.range(0, per_kind * 16, 1, 2).select("id", (F.col("id") % 16).alias("kind"), F.sha2(F.col("id").cast("string"), 256).alias("hex"))
     base64 = F.translate(F.base64(F.unhex("hex")), "=", "")
     digits = F.regexp_replace("hex", "[a-f]", "")
     word = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(9)), lambda i: F.element_at(F.array(*map(F.lit, COMMON_PAIRS)), (F.pmod(F.xxhash64("id", i), F.lit(24)) + 1).cast("int"))), "")
     credential = F.element_at(F.array(*map(F.lit, CREDENTIAL_WORDS)), (F.pmod(F.xxhash64("id"), F.lit(10)) + 1).cast("int"))
     harmless = F.element_at(F.array(*map(F.lit, HARMLESS_WORDS)), (F.pmod(F.xxhash64("id"), F.lit(12)) + 1).cast("int"))
+    one_of = lambda values, salt: F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))) + 1).cast("int"))
+    plain, other, sign = one_of(PLAIN_WORDS, 1), one_of(PLAIN_WORDS, 2), one_of("!@#$%&*?", 3)
+    letters = F.translate("hex", "0123456789abcdef", "qwxzkvjbmpfgyhcd")
+    assign = F.concat(credential, one_of([" = ", "=", ": ", ' = "', '="', "='"], 4))
     kinds = [
         (F.substring("hex", 1, 40), F.concat(credential, F.lit(' = "')), 1),
         (F.substring("hex", 1, 32), F.concat(credential, F.lit(": ")), 1),
@@ -82,6 +96,14 @@ def labelled_findings(spark, per_kind: int = 400) -> DataFrame:
         (F.substring(digits, 1, 16), F.lit("call "), 0),
         (F.concat(word, F.lit("/"), F.substring(digits, 1, 4)), F.lit("https://example.com/"), 0),
         (F.substring("hex", 1, 32), F.concat(harmless, F.lit(": ")), 0),
+        (F.substring(letters, 1, 16), assign, 1),
+        (F.concat(F.substring(base64, 1, 5), sign, F.substring(base64, 9, 4)), assign, 1),
+        (F.substring(base64, 1, 10), assign, 1),
+        (F.concat(plain, F.substring(digits, 1, 3), sign), assign, 1),
+        (plain, assign, 0),
+        (F.concat(plain, F.lit("."), other, F.lit("()")), assign, 0),
+        (F.concat_ws(" ", plain, other, F.lit("when"), plain), assign, 0),
+        (word, F.lit("of the "), 0),
     ]
     pick = lambda i: F.element_at(F.array(*[k[i] if isinstance(k[i], Column) else F.lit(k[i]) for k in kinds]), (F.col("kind") + 1).cast("int"))
     return rows.select(pick(0).alias("candidate"), pick(1).alias("before"), pick(2).cast("double").alias("secret"))
@@ -114,5 +136,8 @@ def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     keyed = docs.withColumn("_row", F.xxhash64(text))
     found = find_secrets(keyed, train_forest(labelled_findings(docs.sparkSession)), ["_row"], text)
     of_text = found.groupBy("_row").agg(F.array_sort(F.collect_set("candidate"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit(REDACTED)))
+    quoted = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    # the letters of a short secret may also occur within words, which stay
+    without = lambda t, s: F.when(F.length(s) < 16, F.regexp_replace(t, quoted(s), F.lit(REDACTED))).otherwise(F.replace(t, s, F.lit(REDACTED)))
+    clean = F.aggregate("_secrets", F.col(text), without)
     return keyed.join(of_text, "_row", "left").withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(clean)).select(docs.columns)

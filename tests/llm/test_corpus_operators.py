@@ -192,3 +192,12 @@ def test_a_secret_is_judged_at_each_of_its_places(spark):
     rows = [(1, f'in commit {key} we had token = "{key}" here'), (2, f"x{key} and " + "far " * 20 + f"password={key}")]
     found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert key not in found[1] and key not in found[2]
+
+
+def test_assigned_passwords_of_any_form_are_replaced(spark):
+    secrets = ["qzkvhwxjbtrmpfgd", "k7!pQ@2z", "Tr0ub4dor&3", "x9$Lw2"]  # made up for the test
+    rows = [(i, f'set {name}{s}{end} and go') for i, (s, (name, end)) in enumerate(zip(secrets, [("password = ", ""), ('password="', '"'), ("passwd: ", ","), ("secret='", "'")]))]
+    rows += [(10, "password: required, token = request.config() and internationalization/standardization")]
+    found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [s for i, s in enumerate(secrets) if s in found[i]] == [] and found[10] == rows[-1][1]
+    assert all(t.startswith("set ") and t.endswith(" and go") for i, t in found.items() if i < 10)
