@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from starmart.llm.hashing import mixed, utf8
 
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+LONGEST = 64  # bytes of a word that is looked at as a whole
+PIECE = 24  # bytes of the pieces of longer words; each begins in the middle of the one before
 SPREAD = 4  # letters between the first and the last of a subsequence, at most
 FADE = 0.7  # weight lost for each letter skipped
 BUCKETS = 1 << 20
@@ -42,7 +44,21 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 def plain(word: bytes) -> bytes:
     """A word without punctuation, which may also stand between its letters."""
-    return word.translate(None, MARKS)[:64]
+    return word.translate(None, MARKS)
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a text; long ones, such as sentences written without spaces, in overlapping pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    out = []
+    for word in words:
+        if len(word) > LONGEST and len(bare := plain(word)) > LONGEST:
+            out += [bare[i : i + PIECE] for i in range(0, len(bare) - PIECE // 2, PIECE // 2)]
+        else:
+            out.append(word)
+    return out
 
 
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,7 +145,7 @@ class WordScores(dict):
 
 def text_features(texts: list[bytes], scores: WordScores) -> np.ndarray:
     """Of each text: 1, its toxic words, and their share among its words."""
-    split = [t.split() for t in texts]
+    split = [words_of(t) for t in texts]
     scores.learn(set().union(*split))
     hits = np.array([sum(map(scores.__getitem__, w)) for w in split])
     sizes = np.array([len(w) for w in split])
@@ -162,7 +178,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000,
         for batch in batches:
             counts: dict[bytes, list[int]] = {}
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                for word in {plain(w) for w in utf8(text).split()} - {b""}:
+                for word in {plain(w) for w in words_of(utf8(text))} - {b""}:
                     counts.setdefault(word, [0, 0])[1 - toxic] += 1
             of_kind = np.array(list(counts.values()), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(of_kind[:, 0]), pa.array(of_kind[:, 1])], ["word", "toxic", "clean"])

@@ -180,6 +180,15 @@ def test_toxicity_of_texts_kept_out_of_training(spark):
     assert sum((r.toxicity >= 0.5) == bool(r.toxic) for r in held_out) >= 0.95 * len(held_out)
 
 
+def test_toxicity_sees_all_of_a_text_without_spaces(spark):
+    rng, insult = random.Random(7), "傻瓜笨蛋"  # made up for the test, as are the texts of random characters
+    signs = lambda n: "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(n))
+    rows = [(i, signs(60) + (insult + signs(9) + insult if i % 2 else signs(17)) + signs(20), i % 2) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held_out = score_toxicity(texts.where("doc_id >= 300"), train_toxicity(texts, texts.where("doc_id < 300"))).collect()
+    assert sum((r.toxicity >= 0.5) == bool(r.toxic) for r in held_out) >= 0.9 * len(held_out)
+
+
 def test_secrets_are_replaced_and_hashes_stay(spark):
     key, commit = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "2c26b46b68ffc68ff99b453c1d30413413422d70"  # made up for the test
     rows = [(1, f'see token = "{key}" here'), (2, f"in commit {commit} we"), (3, None), (4, "plain")]
