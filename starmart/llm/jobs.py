@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.bpe import token_digests
 from starmart.llm.decontamination import benchmark_leaks
+from starmart.llm.digest_index import duplicate_report
+from starmart.llm.filter_audit import filter_report
 from starmart.llm.lattice_model import likelihood_report
+from starmart.llm.lexical_search import search_report
 from starmart.llm.licenses import license_report
 from starmart.llm.repeats import repeat_report
 from starmart.llm.secrets import secret_report
@@ -77,3 +80,18 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shard and slot of every document."""
     return document_shards(table(spark, source_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that rank highest for every benchmark item."""
+    return search_report(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which document stays for every text."""
+    return duplicate_report(table(spark, source_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents, in every order."""
+    return filter_report(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
