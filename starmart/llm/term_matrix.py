@@ -1,9 +1,10 @@
 """A sparse document-term matrix in shards of compressed sparse rows.
 
 Each task turns its documents into shards whose columns are numbered within the
-shard. The different words of all shards then make up one dictionary, and each
-shard's numbers are exchanged for the dictionary's. So only the vocabularies of
-shards are shuffled by word, where the most frequent word counts once a shard.
+shard, with a list of what each column stands for in the dictionary of all
+shards. A word's number there is its 64-bit hash, so no shard has to wait for
+the dictionary, and only the vocabularies of shards are shuffled to build it: the
+most frequent word counts once a shard.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.hashing import utf8
-from starmart.operators.keys import dense_ids
 from starmart.session import run_dir
 
 #: Words after which a shard is complete; texts are never parted.
@@ -45,8 +45,10 @@ class TermMatrix(NamedTuple):
     """The stored matrix.
 
     ``shards`` holds ``documents`` (one struct a row of the matrix), ``ends``
-    (where each row's cells end), ``terms`` and ``counts`` (of each cell);
-    ``dictionary`` gives the ``word`` of every ``term``.
+    (where each row's cells end), ``columns`` and ``counts`` (of each cell) and
+    ``terms`` (what each column stands for); ``dictionary`` gives the ``word`` of
+    every ``term``. Should two words share a hash, it has both, and they remain
+    columns of their own.
     """
 
     shards: DataFrame
@@ -72,7 +74,7 @@ def term_matrix(docs: DataFrame, text: str = "text") -> TermMatrix:
             cells = [pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in (ends, terms, counts)]
             words = pa.array([[w.decode() for w in numbers]], pa.list_(pa.string()))
             rows = pa.ListArray.from_arrays(pa.array([0, len(whole)], pa.int32()), whole)
-            return pa.RecordBatch.from_arrays([rows, *cells, words], ["documents", "ends", "places", "counts", "words"])
+            return pa.RecordBatch.from_arrays([rows, *cells, words], ["documents", "ends", "columns", "counts", "words"])
 
         for batch in batches:
             first = 0
@@ -88,18 +90,14 @@ def term_matrix(docs: DataFrame, text: str = "text") -> TermMatrix:
         if sizes:
             yield shard()
 
-    cells = [T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("ends", "places", "counts")]
+    cells = [T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("ends", "columns", "counts")]
     of_shard = T.StructType([T.StructField("documents", T.ArrayType(document)), *cells, T.StructField("words", T.ArrayType(T.StringType()))])
-    packed.mapInArrow(count, of_shard).withColumn("shard", F.monotonically_increasing_id()).write.parquet(f"{folder}/counted")
-    counted = spark.read.parquet(f"{folder}/counted")
-
-    words = counted.select("shard", F.posexplode("words").alias("place", "word"))
-    dense_ids(words.select("word"), "term").write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
-    numbers = words.join(dictionary, "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "term"))).term.alias("numbers"))
-    terms = F.transform("places", lambda place: F.get("numbers", place)).alias("terms")
-    counted.drop("words").join(numbers, "shard", "left").select("documents", "ends", terms, "counts").write.parquet(f"{folder}/shards")
-    return TermMatrix(spark.read.parquet(f"{folder}/shards"), dictionary)
+    terms = F.transform("words", lambda word: F.xxhash64(word)).alias("terms")
+    packed.mapInArrow(count, of_shard).select("*", terms).write.parquet(f"{folder}/shards")
+    shards = spark.read.parquet(f"{folder}/shards")
+    words = shards.select(F.explode(F.arrays_zip("terms", "words")).alias("of")).select("of.terms", "of.words").toDF("term", "word")
+    words.distinct().write.parquet(f"{folder}/dictionary")
+    return TermMatrix(shards.drop("words"), spark.read.parquet(f"{folder}/dictionary"))
 
 
 def row_totals(matrix: TermMatrix) -> DataFrame:
