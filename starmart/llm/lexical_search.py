@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +29,12 @@ from starmart.session import run_dir
 
 #: For each byte of a lower-cased text the same byte, or a space if it parts terms. Terms consist of digits, letters and all signs outside ASCII.
 PARTED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
-#: Terms after which a shard is complete.
-SHARD_TERMS = 500_000
+#: Terms that a task puts in order of m at a time, and that a shard of them holds.
+SORTED_TERMS, SHARD_TERMS = 4_000_000, 500_000
 #: Queries that are answered together.
 BLOCK = 5_000
 
-SHARD = "shard long, doc_ids array<long>, n_terms long, terms array<string>, group_ends array<int>, m array<long>, tf array<long>, posting_ends array<int>, postings array<int>"
+SHARD = "shard long, n_terms long, doc_ids array<long>, terms array<string>, group_ends array<int>, m array<long>, tf array<long>, posting_ends array<int>, postings array<int>"
 
 
 def terms_of(text: str | None) -> list[bytes]:
@@ -53,18 +54,26 @@ class LexicalIndex(NamedTuple):
     n_terms: int
 
 
-def _shard(doc_ids: list, m: list, numbers: Numbers, terms: list[np.ndarray]) -> list[list]:
-    """The columns of one shard, from each document's terms as numbers."""
+def _shard(doc_ids: list, m: np.ndarray, terms: list[np.ndarray], words: pa.Array) -> pa.RecordBatch:
+    """One shard of documents, their terms given as places in ``words``."""
     sizes = np.array([len(t) for t in terms])
-    cells, tf = np.unique((np.concatenate(terms) << 32) | np.repeat(np.arange(len(terms)), sizes), return_counts=True)
+    cells, tf = np.unique((np.concatenate(terms).astype(np.int64) << 32) | np.repeat(np.arange(len(terms)), sizes), return_counts=True)
     term, doc = cells >> 32, cells & 0xFFFFFFFF
-    m = np.array(m)[doc]
-    order = np.lexsort((doc, tf, m, term))
+    m = m[doc]
+    order = np.lexsort((tf, m, term))
     term, doc, m, tf = term[order], doc[order], m[order], tf[order]
-    new = np.flatnonzero((np.diff(term) != 0) | (np.diff(m) != 0) | (np.diff(tf) != 0)) + 1
-    starts = np.concatenate([[0], new])
-    group_ends = np.cumsum(np.bincount(term[starts], minlength=len(numbers)))
-    return [doc_ids, int(sizes.sum()), [t.decode() for t in numbers], group_ends, m[starts], tf[starts], np.concatenate([new, [len(doc)]]), doc]
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(term) != 0) | (np.diff(m) != 0) | (np.diff(tf) != 0)]))
+    first_groups = np.flatnonzero(np.concatenate([[True], np.diff(term[starts]) != 0]))
+
+    def ends(starts: np.ndarray, end: int) -> np.ndarray:
+        return np.append(starts[1:], end).astype(np.int32)
+
+    columns = {
+        "doc_ids": pa.array(doc_ids, pa.int64()), "terms": words.take(pa.array(term[starts][first_groups])), "group_ends": ends(first_groups, len(starts)),
+        "m": m[starts], "tf": tf[starts], "posting_ends": ends(starts, len(doc)), "postings": doc.astype(np.int32),
+    }
+    lists = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for k, v in columns.items()}
+    return pa.RecordBatch.from_pydict({"n_terms": pa.array([int(sizes.sum())], pa.int64()), **lists})
 
 
 def build_index(docs: DataFrame, folder: str) -> LexicalIndex:
@@ -75,38 +84,36 @@ def build_index(docs: DataFrame, folder: str) -> LexicalIndex:
     """
     def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = [len(terms_of(text.as_py())) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, pa.int64())], ["doc_id", "text", "n"])
+            sizes = [n for text in batch.column(0) if (n := len(terms_of(text.as_py())))]
+            yield pa.RecordBatch.from_pydict({"documents": pa.array([len(sizes)], pa.int64()), "terms": pa.array([sum(sizes)], pa.int64())})
 
-    sized = docs.select("doc_id", "text").mapInArrow(size, "doc_id long, text string, n long").where("n > 0")
-    n_documents, n_terms = sized.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    m = F.expr(f"50 + cast(50 * n as decimal(20, 0)) * {n_documents} div {max(1, n_terms)}")
-    # the hash parts strata that are too large for one task
-    by_length = sized.select("doc_id", "text", m.cast("long").alias("m")).repartitionByRange("m", F.xxhash64("doc_id")).sortWithinPartitions("m")
+    sizes = docs.select("text").mapInArrow(size, "documents long, terms long")
+    n_documents, n_terms = sizes.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in sizes.columns]).first()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, doc_ids, ms, terms, held = Numbers(), [], [], [], 0
+        numbers, doc_ids, terms, held = Numbers(), [], [], 0
 
-        def shard() -> pa.RecordBatch:
-            columns = _shard(doc_ids, ms, numbers, terms)
-            kinds = [pa.list_(pa.int64()), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
-            names = [c.split()[0] for c in SHARD.split(", ")[1:]]
-            return pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(columns, kinds)], names)
+        def shards() -> Iterator[pa.RecordBatch]:
+            m = np.array([50 + 50 * len(t) * n_documents // n_terms for t in terms])
+            order, words = np.argsort(m, kind="stable"), pa.array([w.decode() for w in numbers])
+            full = np.cumsum([len(terms[i]) for i in order]) // SHARD_TERMS
+            for part in np.split(order, np.flatnonzero(np.diff(full)) + 1):
+                yield _shard([doc_ids[i] for i in part], m[part], [terms[i] for i in part], words)
 
         for batch in batches:
-            for doc_id, text, m in zip(*batch.columns):
-                found = np.array([*map(numbers.__getitem__, terms_of(text.as_py()))], np.int64)
-                doc_ids.append(doc_id.as_py())
-                ms.append(m.as_py())
-                terms.append(found)
-                held += len(found)
-                if held >= SHARD_TERMS:
-                    yield shard()
-                    numbers, doc_ids, ms, terms, held = Numbers(), [], [], [], 0
+            for doc_id, text in zip(*batch.columns):
+                if found := terms_of(text.as_py()):
+                    doc_ids.append(doc_id.as_py())
+                    terms.append(np.array([*map(numbers.__getitem__, found)], np.int32))
+                    held += len(found)
+                if held >= SORTED_TERMS:
+                    yield from shards()
+                    numbers, doc_ids, terms, held = Numbers(), [], [], 0
         if terms:
-            yield shard()
+            yield from shards()
 
-    by_length.mapInArrow(index, SHARD.removeprefix("shard long, ")).withColumn("shard", F.monotonically_increasing_id()).write.parquet(folder)
+    indexed = docs.select("doc_id", "text").mapInArrow(index, SHARD.removeprefix("shard long, "))
+    indexed.withColumn("shard", F.monotonically_increasing_id()).write.parquet(folder)
     return open_index(docs.sparkSession, folder)
 
 
@@ -120,14 +127,15 @@ class Queries:
     """Some queries and the weights of their terms, as every task needs them."""
 
     def __init__(self, texts: list[str | None]):
-        self.numbers = Numbers()
-        self.terms = [np.array(sorted({self.numbers[t] for t in terms_of(text)}), np.int64) for text in texts]
-        self.weights = np.zeros(len(self.numbers), np.int64)
+        numbers = Numbers()
+        self.terms = [np.array(sorted({numbers[t] for t in terms_of(text)}), np.int64) for text in texts]
+        self.words = pa.array([w.decode() for w in numbers], pa.string())
+        self.weights = np.zeros(len(self.words), np.int64)
 
     def weigh(self, n_documents: int, holding: dict[int, int]) -> None:
         """Set each term's weight from the number of documents that hold it."""
         self.weights = np.array([
-            math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holding.get(i, 0) + 1))) for i in range(len(self.numbers))
+            math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holding.get(i, 0) + 1))) for i in range(len(self.words))
         ], np.int64)
 
 
@@ -140,11 +148,8 @@ class Shard:
         self.tf, self.m, self.postings = arrays["tf"], arrays["m"], arrays["postings"]
         self.posting_starts = np.concatenate([[0], arrays["posting_ends"]])
         group_starts = np.concatenate([[0], arrays["group_ends"]])
-        numbers = queries.numbers
-        self.groups = {
-            numbers[w]: (group_starts[i], group_starts[i + 1])
-            for i, t in enumerate(row["terms"].values.to_pylist()) if (w := t.encode()) in numbers
-        }
+        places = pc.index_in(queries.words, row["terms"].values)
+        self.groups = {t: (group_starts[i], group_starts[i + 1]) for t, i in enumerate(places.to_pylist()) if i is not None}
 
     def holding(self) -> dict[int, int]:
         """For each term the number of documents that hold it."""
@@ -152,7 +157,7 @@ class Shard:
 
     def bounds(self, queries: Queries) -> np.ndarray:
         """The score that each query can reach at most."""
-        most = np.zeros(len(queries.numbers), np.int64)
+        most = np.zeros(len(queries.words), np.int64)
         for t, (start, end) in self.groups.items():
             most[t] = queries.weights[t] * impacts(self.tf[start:end], self.m[start:end]).max()
         return np.array([most[terms].sum() for terms in queries.terms])

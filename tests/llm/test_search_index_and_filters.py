@@ -46,8 +46,9 @@ def best_documents(docs: list, items: list, k: int) -> set:
     return out
 
 
-@pytest.mark.parametrize("shard_terms, block, k", [(500_000, 5_000, 50), (150, 2, 3)])
-def test_search_finds_what_scoring_all_documents_finds(spark, monkeypatch, shard_terms, block, k):
+@pytest.mark.parametrize("sorted_terms, shard_terms, block, k", [(4_000_000, 500_000, 5_000, 50), (400, 150, 2, 3)])
+def test_search_finds_what_scoring_all_documents_finds(spark, monkeypatch, sorted_terms, shard_terms, block, k):
+    monkeypatch.setattr(lexical_search, "SORTED_TERMS", sorted_terms)
     monkeypatch.setattr(lexical_search, "SHARD_TERMS", shard_terms)
     monkeypatch.setattr(lexical_search, "BLOCK", block)
     docs = [*enumerate(TEXTS), *((100 + i, prose(i, 10 + i % 7)) for i in range(60))]
@@ -156,9 +157,9 @@ def test_matrix_counts_words_and_keeps_other_columns(spark, monkeypatch):
     matrix = term_matrix.term_matrix(spark.createDataFrame(rows, "text string, counts int, term string").coalesce(1))
     assert sorted(map(tuple, row_totals(matrix).collect()), key=str) == sorted([(1, "p", 3, 2), (2, "q", 0, 0), (3, None, 3, 3), (1, "p", 1, 1), (1, "p", 1, 1)], key=str)
     words = {r.term: r.word for r in matrix.dictionary.collect()}
-    assert sorted(words) == [*range(4)] and set(words.values()) == {"a", "b", "c\u00a0d", "A"}
+    assert len(words) == 4 and set(words.values()) == {"a", "b", "c\u00a0d", "A"}
     cells = Counter()
     for shard in matrix.shards.collect():
-        for term, count in zip(shard.terms, shard.counts):
-            cells[words[term]] += count
+        for column, count in zip(shard.columns, shard.counts):
+            cells[words[shard.terms[column]]] += count
     assert cells == {"b": 4, "a": 2, "c\u00a0d": 1, "A": 1}
