@@ -15,13 +15,16 @@ from starmart.jobs.star_jobs import staged
 from starmart.operators import dimensions, star
 from starmart.operators.constraints import union_all
 from starmart.operators.staging import stage_songs
-from starmart.plans import catalog, incremental, layout, loads, upsert
+from starmart.plans import ask, catalog, incremental, layout, loads, refresh, upsert
 from starmart.plans.journal import materialize
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import tables
-from starmart.sources.json_tree import scan_letter_partitions
+from starmart.sources.json_tree import below, scan_letter_partitions, song_files_under
 from starmart.sources.raw_json import classify_song_files, bad_files, good_rows
 
+#: The catalog's year for songs of unknown release; song files may leave the year out instead.
+UNKNOWN_YEAR = "0"
+
 
 def staged_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
     """A fresh warehouse whose staging tables hold the staged source tables."""
@@ -82,10 +85,39 @@ def run_etl(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame:
     """The whole batch job on one warehouse."""
     catalog.reset_schema(wh.spark, wh.db, staging=True)
     loads.load_staging(wh, lines, files)
-    loads.load_star(wh)
+    loads.load_star(wh, missing_year=UNKNOWN_YEAR)
     return catalog.table_counts(wh.spark, wh.db, loads.STAR_ORDER)
 
 
+def load_song_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All song files of the letter directories below ``root``/song_data, loaded into staging_songs."""
+    wh = Warehouse.create(spark, "load_song_tree")
+    loads.load_staging_songs(wh, below(song_files_under(spark, f"{root}/song_data"), "song_data"))
+    return wh.read("staging_songs")
+
+
+def refresh_stored_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A stored star schema brought up to date with newly arrived raw files; rows before, added and after."""
+    stored = staged_warehouse(spark, source_dir, "refresh_star")
+    loads.load_star(stored)
+    opened = Warehouse.open(spark.newSession(), stored.root)
+    return refresh.refresh_star(opened, tables.log_lines(spark, source_dir), tables.song_files(spark, source_dir))
+
+
+def ask_stored_star(spark: SparkSession, source_dir: str, question: str = ask.RELEASE_YEARS_PLAYED) -> DataFrame:
+    """A question in SQL, by default which release years listeners play, answered from a stored star schema."""
+    stored = staged_warehouse(spark, source_dir, "ask_star")
+    loads.load_star(stored)
+    return ask.ask(Warehouse.open(spark.newSession(), stored.root), question)
+
+
+def erase_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners who cancelled, erased from a stored warehouse; rows removed and left."""
+    wh = staged_warehouse(spark, source_dir, "erase_listeners")
+    loads.load_star(wh)
+    return refresh.erase_listeners(wh)
+
+
 def incremental_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """One incremental run over all raw log files of a fresh warehouse: rows per file loaded."""
     wh = Warehouse.create(spark, "incremental_log_load")
@@ -139,8 +171,7 @@ def upsert_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog.create_staging(spark, wh.db)
     bad_files(classified).write.insertInto(wh.table(catalog.QUARANTINE_FILES))
     batch_songs = good_rows(classified, schemas.STAGING_SONGS)
-    # song files may lack a year; a merge keeps such songs rather than failing
-    batch = dimensions.songs_one_per_key(star.build_songs(batch_songs, check=False))
+    batch = dimensions.songs_one_per_key(star.build_songs(batch_songs, missing_year=UNKNOWN_YEAR))
     return upsert.upsert(spark, stored, batch, "song_id", wh.state("songs"))
 
 

@@ -128,11 +128,16 @@ def build_users(events: DataFrame, check: bool = True) -> DataFrame:
     return require_not_null(rows, schemas.required_columns(schemas.USERS), "users") if check else rows
 
 
-def build_songs(songs: DataFrame, check: bool = True) -> DataFrame:
-    """Distinct song metadata with a song id; the year becomes its decimal text."""
+def build_songs(songs: DataFrame, check: bool = True, missing_year: str | None = None) -> DataFrame:
+    """Distinct song metadata with a song id; the year becomes its decimal text.
+
+    ``missing_year`` stands for a year that the source lacks ('0' is how the
+    catalog writes an unknown one); without it such a song fails the check.
+    """
+    year = F.coalesce(F.col("year").cast("string"), F.lit(missing_year))
     rows = (
         songs.where(F.col("song_id").isNotNull())
-        .select("song_id", "title", "artist_id", F.col("year").cast("string").alias("year"), "duration")
+        .select("song_id", "title", "artist_id", year.alias("year"), "duration")
         .distinct()
     )
     return require_not_null(rows, schemas.required_columns(schemas.SONGS), "songs") if check else rows

@@ -14,8 +14,18 @@ from pyspark.sql import functions as F
 from starmart import schemas
 
 DEFAULT_BUCKETS = 64
+LAYOUT = "table_layout"
 QUARANTINE_LINES = "quarantine_log_lines"
 QUARANTINE_FILES = "quarantine_song_files"
+JOURNAL = "load_journal"
+
+# What a warehouse stores besides the staging and star tables.
+OTHER_TABLES = {
+    QUARANTINE_LINES: "file_path string, line_no bigint, line string, reason string",
+    QUARANTINE_FILES: "file_path string, body string, reason string",
+    JOURNAL: "run_id string, step string, state string, rows_before bigint, rows bigint, at timestamp_ntz",
+    LAYOUT: "buckets int, at timestamp_ntz",
+}
 
 
 def qualified(db: str, name: str) -> str:
@@ -44,21 +54,44 @@ def create_tables(
             + _layout_clause(name, buckets)
         )
         made.append(name)
+    # kept with the tables, so that a session without this catalog can open them
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, LAYOUT)} ({OTHER_TABLES[LAYOUT]}) USING parquet")
+    spark.sql(f"INSERT INTO {qualified(db, LAYOUT)} VALUES ({int(buckets)}, localtimestamp())")
     return made
 
 
+def arranged(name: str, rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows about to be stored in a star table, dealt by its buckets so that each task writes few files.
+
+    A bucket too large for one task is split among several.
+    """
+    if name not in schemas.DISTRIBUTION_KEYS:
+        return rows
+    return rows.hint("rebalance", buckets, F.col(schemas.DISTRIBUTION_KEYS[name]))
+
+
 def create_staging(spark: SparkSession, db: str) -> None:
     """Create the staging tables and quarantines if missing (a first run needs them)."""
     for name, schema in schemas.STAGING_TABLES.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({schemas.ddl(schema)}) USING parquet")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(db, QUARANTINE_LINES)} "
-        "(file_path string, line_no bigint, line string, reason string) USING parquet"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(db, QUARANTINE_FILES)} "
-        "(file_path string, body string, reason string) USING parquet"
-    )
+    for name in (QUARANTINE_LINES, QUARANTINE_FILES):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({OTHER_TABLES[name]}) USING parquet")
+
+
+def register_tables(spark: SparkSession, db: str, folder: str) -> None:
+    """Make the tables stored in ``folder`` by another session readable and writable in database ``db``."""
+    layouts = spark.read.schema(OTHER_TABLES[LAYOUT]).parquet(f"{folder}/{LAYOUT}")
+    buckets = layouts.agg(F.max_by("buckets", "at")).first()[0]
+    tables = {n: (schemas.ddl(s), _layout_clause(n, buckets)) for n, s in (schemas.STAGING_TABLES | schemas.STAR_TABLES).items()}
+    for name, columns in OTHER_TABLES.items():
+        tables[name] = columns, ""
+    for name, (columns, layout) in tables.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({columns}) USING parquet{layout} LOCATION '{folder}/{name}'")
+
+
+def bucket_count(spark: SparkSession, db: str) -> int:
+    """The number of buckets of the distributed star tables."""
+    return spark.table(qualified(db, LAYOUT)).agg(F.max_by("buckets", "at")).first()[0]
 
 
 def drop_tables(spark: SparkSession, db: str, staging: bool = False) -> list[str]:

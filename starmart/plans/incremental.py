@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.plans.catalog import QUARANTINE_LINES, create_staging
-from starmart.plans.journal import JOURNAL, _record, ensure_journal, journaled_append, materialize, settle, steps
+from starmart.plans.journal import JOURNAL, record, ensure_journal, journaled_append, materialize, settle, steps
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.raw_json import GOOD, PARSE, TYPE, bad_lines, classify_log_lines, good_rows
 
@@ -68,6 +68,6 @@ def incremental_log_load(wh: Warehouse, lines: DataFrame, run_id: str | None = N
     seen = wh.read(REGISTRY).select("file_path")
     fresh = lines.join(seen, "file_path", "left_anti")
     materialize(classify_log_lines(fresh), wh.pending(run, "classified"))
-    _record(spark, wh.db, run, _PLAN, "done", 0, 0)
+    record(spark, wh.db, run, _PLAN, "done", 0, 0)
     _finish(wh, run)
     return wh.read(REGISTRY).where(F.col("run_id") == run).select("file_path", "good_rows", "bad_lines")

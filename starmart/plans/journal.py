@@ -11,36 +11,23 @@ left half appended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starmart.plans.catalog import qualified
-
-JOURNAL = "load_journal"
-JOURNAL_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("step", T.StringType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("rows_before", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("at", T.TimestampNTZType()),
-])
+from starmart.plans.catalog import JOURNAL, OTHER_TABLES, qualified
 
 
 def ensure_journal(spark: SparkSession, db: str) -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(db, JOURNAL)} "
-        "(run_id string, step string, state string, rows_before bigint, rows bigint, at timestamp_ntz) USING parquet"
-    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, JOURNAL)} ({OTHER_TABLES[JOURNAL]}) USING parquet")
 
 
 def _text(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _record(spark: SparkSession, db: str, run_id: str, step: str, state: str, before: int, rows: int) -> None:
+def record(spark: SparkSession, db: str, run_id: str, step: str, state: str, before: int, rows: int) -> None:
     spark.sql(
         f"INSERT INTO {qualified(db, JOURNAL)} VALUES "
         f"({_text(run_id)}, {_text(step)}, {_text(state)}, {int(before)}, {int(rows)}, localtimestamp())"
@@ -74,7 +61,7 @@ def settle(spark: SparkSession, db: str, run_id: str, step: str, table: str, ent
         return True
     now = row_count(spark, table)
     if now == entry["rows_before"] + entry["rows"]:
-        _record(spark, db, run_id, step, "done", entry["rows_before"], entry["rows"])
+        record(spark, db, run_id, step, "done", entry["rows_before"], entry["rows"])
         return True
     if now == entry["rows_before"]:
         return False
@@ -90,6 +77,35 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_tables(
+    spark: SparkSession,
+    run_id: str,
+    db: str,
+    pending: Callable[[str], str],
+    builders: dict[str, Callable[[], DataFrame]],
+    arrange: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+) -> dict[str, int]:
+    """Replace the rows of several tables, all or none of them being ready; return the new row counts.
+
+    All new rows are materialized, and so checked, before the first table
+    changes. From then on a run that stopped can be repeated with its run id:
+    it goes on from the materialized rows, whatever state a table was left in.
+    """
+    done = steps(spark, db, run_id)
+    if "replace:ready" not in done:
+        for name, build in builders.items():
+            materialize(build(), pending(name))
+        record(spark, db, run_id, "replace:ready", "done", 0, 0)
+    counts = {}
+    for name in builders:
+        rows = spark.read.parquet(pending(name))
+        counts[name] = rows.count()
+        if f"replace:{name}" not in done:
+            arrange(name, rows).write.insertInto(qualified(db, name), overwrite=True)
+            record(spark, db, run_id, f"replace:{name}", "done", 0, counts[name])
+    return counts
+
+
 def journaled_append(
     spark: SparkSession,
     db: str,
@@ -103,7 +119,7 @@ def journaled_append(
     ensure_journal(spark, db)
     n = rows.count()
     before = 0 if overwrite else row_count(spark, table)
-    _record(spark, db, run_id, step, "started", before, n)
+    record(spark, db, run_id, step, "started", before, n)
     rows.write.insertInto(table, overwrite=overwrite)
-    _record(spark, db, run_id, step, "done", before, n)
+    record(spark, db, run_id, step, "done", before, n)
     return n

@@ -7,14 +7,19 @@ propagate instead of being swallowed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.star import build_artists, build_songplays, build_songs, build_time, build_users
-from starmart.plans.catalog import QUARANTINE_FILES, QUARANTINE_LINES, conform, create_staging, table_counts
-from starmart.plans.journal import ensure_journal, journaled_append, materialize, settle, steps
+from starmart.plans.catalog import (
+    QUARANTINE_FILES, QUARANTINE_LINES, arranged, bucket_count, conform, create_staging, table_counts,
+)
+from starmart.plans.journal import ensure_journal, journaled_append, materialize, replace_tables, settle, steps
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.json_tree import below, count_files, log_lines_under, mapped_keys, read_text_files
 from starmart.sources.raw_json import (
     bad_files, bad_lines, classify_log_lines, classify_song_files, good_rows,
 )
@@ -27,16 +32,17 @@ def _counts(wh: Warehouse, counts: dict[str, int]) -> DataFrame:
 
 
 def load_staging_events(wh: Warehouse, lines: DataFrame, run_id: str | None = None,
-                        narrowing: str = "half_up") -> int:
+                        narrowing: str = "half_up", keys: list[str] | None = None) -> int:
     """Append the good rows of raw log lines to staging_events and quarantine the bad lines.
 
     Lines are classified once into a pending folder; both appends read it.
+    ``keys`` names the JSON key that feeds each column, by default the column's name.
     Returns the number of staging rows appended.
     """
     create_staging(wh.spark, wh.db)
     run = run_id or wh.new_run_id()
     done = steps(wh.spark, wh.db, run)
-    classified = materialize(classify_log_lines(lines, narrowing=narrowing), wh.pending(run, "log_lines"))
+    classified = materialize(classify_log_lines(lines, narrowing=narrowing, keys=keys), wh.pending(run, "log_lines"))
     n = 0
     if not settle(wh.spark, wh.db, run, "staging_events", wh.table("staging_events"), done.get("staging_events")):
         n = journaled_append(wh.spark, wh.db, run, "staging_events", wh.table("staging_events"),
@@ -48,12 +54,12 @@ def load_staging_events(wh: Warehouse, lines: DataFrame, run_id: str | None = No
     return n
 
 
-def load_staging_songs(wh: Warehouse, files: DataFrame, run_id: str | None = None) -> int:
+def load_staging_songs(wh: Warehouse, files: DataFrame, run_id: str | None = None, keys: list[str] | None = None) -> int:
     """Append the good rows of raw song files to staging_songs and quarantine the bad files."""
     create_staging(wh.spark, wh.db)
     run = run_id or wh.new_run_id()
     done = steps(wh.spark, wh.db, run)
-    classified = materialize(classify_song_files(files), wh.pending(run, "song_files"))
+    classified = materialize(classify_song_files(files, keys=keys), wh.pending(run, "song_files"))
     if not settle(wh.spark, wh.db, run, "staging_songs", wh.table("staging_songs"), done.get("staging_songs")):
         n = journaled_append(wh.spark, wh.db, run, "staging_songs", wh.table("staging_songs"),
                              good_rows(classified, schemas.STAGING_SONGS))
@@ -72,17 +78,42 @@ def load_staging(wh: Warehouse, lines: DataFrame, files: DataFrame, run_id: str
     return _counts(wh, {"staging_events": n_events, "staging_songs": n_songs})
 
 
-def _next_songplay_id(wh: Warehouse) -> int:
+def load_staging_trees(wh: Warehouse, log_root: str, song_root: str, log_mapping: str, song_mapping: str,
+                       run_id: str | None = None) -> DataFrame:
+    """Load all log files below one folder, then all song files below another, into staging.
+
+    The mapping files list, column by column, the JSON keys that feed the
+    staging tables; one with too few or too many keys fails before anything is
+    appended. Returns one row per staging table: table_name, files (empty ones
+    included), row_count (rows appended) and quarantined (bad lines or files).
+    """
+    spark, run = wh.spark, run_id or wh.new_run_id()
+    mappings = {log_mapping: schemas.STAGING_EVENTS, song_mapping: schemas.STAGING_SONGS}
+    keys = {path: mapped_keys(spark, path) for path in mappings}
+    for path, layout in mappings.items():
+        if len(keys[path]) != len(layout):
+            raise ValueError(f"{path} lists {len(keys[path])} keys for {len(layout)} columns")
+    n_events = load_staging_events(wh, log_lines_under(spark, log_root, numbered=False), run, keys=keys[log_mapping])
+    n_songs = load_staging_songs(wh, below(read_text_files(spark, song_root), "song_data"), run, keys=keys[song_mapping])
+    done = steps(spark, wh.db, run)
+    return spark.createDataFrame([
+        ("staging_events", count_files(spark, log_root), n_events, done[QUARANTINE_LINES]["rows"]),
+        ("staging_songs", count_files(spark, song_root), n_songs, done[QUARANTINE_FILES]["rows"]),
+    ], "table_name string, files bigint, row_count bigint, quarantined bigint")
+
+
+def next_songplay_id(wh: Warehouse) -> int:
     top = wh.read("songplays").agg(F.max("songplay_id")).collect()[0][0]
     return 0 if top is None else int(top) + 1
 
 
-def star_tables(events: DataFrame, songs: DataFrame, start: int = 0) -> dict[str, DataFrame]:
+def star_tables(events: DataFrame, songs: DataFrame, start: int = 0,
+                missing_year: str | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Lazy builders of the five star tables, conformed to their declared layouts."""
     return {
         "songplays": lambda: conform(build_songplays(events, songs, start=start), schemas.SONGPLAYS),
         "users": lambda: conform(build_users(events), schemas.USERS),
-        "songs": lambda: conform(build_songs(songs), schemas.SONGS),
+        "songs": lambda: conform(build_songs(songs, missing_year=missing_year), schemas.SONGS),
         "artists": lambda: conform(build_artists(songs), schemas.ARTISTS),
         "time": lambda: conform(build_time(events), schemas.TIME),
     }
@@ -94,6 +125,7 @@ def load_star(
     songs: DataFrame | None = None,
     run_id: str | None = None,
     stop_after: int | None = None,
+    missing_year: str | None = None,
 ) -> DataFrame:
     """Append songplays, users, songs, artists and time, in that order.
 
@@ -101,7 +133,8 @@ def load_star(
     appended; songplay ids continue after the stored maximum.  Called again
     with the same ``run_id`` after a stop, committed tables are skipped.
     ``stop_after`` ends the run after that many tables, as an operator's
-    planned pause.  Returns one row per table with the rows appended in this run.
+    planned pause; ``missing_year`` is the year of songs whose source has none.
+    Returns one row per table with the rows appended in this run.
     """
     spark = wh.spark
     ensure_journal(spark, wh.db)
@@ -109,6 +142,7 @@ def load_star(
     ev = events if events is not None else wh.read("staging_events")
     sg = songs if songs is not None else wh.read("staging_songs")
     done = steps(spark, wh.db, run)
+    buckets = bucket_count(spark, wh.db)
     appended: dict[str, int] = {}
     for i, name in enumerate(STAR_ORDER):
         if stop_after is not None and i >= stop_after:
@@ -117,9 +151,9 @@ def load_star(
         if settle(spark, wh.db, run, name, target, done.get(name)):
             appended[name] = 0
             continue
-        start = _next_songplay_id(wh) if name == "songplays" else 0
-        rows = materialize(star_tables(ev, sg, start)[name](), wh.pending(run, name))
-        appended[name] = journaled_append(spark, wh.db, run, name, target, rows)
+        start = next_songplay_id(wh) if name == "songplays" else 0
+        rows = materialize(star_tables(ev, sg, start, missing_year)[name](), wh.pending(run, name))
+        appended[name] = journaled_append(spark, wh.db, run, name, target, arranged(name, rows, buckets))
     return _counts(wh, appended)
 
 
@@ -128,14 +162,13 @@ def load_star_idempotent(wh: Warehouse, events: DataFrame | None = None, songs:
     """Replace every star table by its build over the current staging.
 
     All five are materialized, and so validated, before any table is
-    replaced; a failed check leaves every table as it was.
+    replaced; a failed check leaves every table as it was.  A run that stopped
+    later goes on when it is repeated with the same ``run_id``.
     """
-    spark = wh.spark
     run = run_id or wh.new_run_id()
     ev = events if events is not None else wh.read("staging_events")
     sg = songs if songs is not None else wh.read("staging_songs")
-    builders = star_tables(ev, sg, 0)
-    ready = {name: materialize(builders[name](), wh.pending(run, name)) for name in STAR_ORDER}
-    for name in STAR_ORDER:
-        journaled_append(spark, wh.db, run, name, wh.table(name), ready[name], overwrite=True)
-    return table_counts(spark, wh.db, STAR_ORDER)
+    buckets = bucket_count(wh.spark, wh.db)
+    replace_tables(wh.spark, run, wh.db, lambda name: wh.pending(run, name), star_tables(ev, sg, 0),
+                   lambda name, rows: arranged(name, rows, buckets))
+    return table_counts(wh.spark, wh.db, STAR_ORDER)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from starmart.plans.catalog import qualified
+from starmart.plans.catalog import qualified, register_tables
 from starmart.session import new_database, run_dir
 
 
@@ -25,9 +25,13 @@ class Warehouse:
         return cls(spark, db, root)
 
     @classmethod
-    def attach(cls, spark: SparkSession, db: str, root: str) -> "Warehouse":
-        """An existing database whose scratch files live below ``root``."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/db'")
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse that an earlier session stored in ``root``, under a database name of its own.
+
+        Its files stay where they are when the new names are dropped.
+        """
+        db = new_database(spark, "opened", location=run_dir(spark, "opened"))
+        register_tables(spark, db, f"{root}/db")
         return cls(spark, db, root)
 
     def table(self, name: str) -> str:

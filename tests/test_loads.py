@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.load_jobs import run_etl, staged_warehouse
 from starmart.plans import catalog, incremental, loads
-from starmart.plans.journal import _record, materialize, row_count
+from starmart.plans.journal import record, materialize, row_count
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import tables
 from starmart.sources.raw_json import classify_log_lines, classify_song_files
@@ -149,10 +149,10 @@ def test_restart_finishes_an_interrupted_load_without_double_appends(spark, comm
     run = wh.new_run_id()
     loads.load_star(wh, run_id=run, stop_after=committed)
     name = loads.STAR_ORDER[committed]
-    start = loads._next_songplay_id(wh) if name == "songplays" else 0
+    start = loads.next_songplay_id(wh) if name == "songplays" else 0
     rows = materialize(loads.star_tables(wh.read("staging_events"), wh.read("staging_songs"), start)[name](),
                        wh.pending(run, name))
-    _record(spark, wh.db, run, name, "started", row_count(spark, wh.table(name)), rows.count())
+    record(spark, wh.db, run, name, "started", row_count(spark, wh.table(name)), rows.count())
     loads.load_star(wh, run_id=run)
     got = {r[0]: r[1] for r in catalog.table_counts(spark, wh.db, loads.STAR_ORDER).collect()}
     assert got == expected
