@@ -118,6 +118,13 @@ def erase_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.erase_listeners(wh)
 
 
+def repair_quarantined_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records recovered from the log lines that a staging load quarantined."""
+    wh = Warehouse.create(spark, "repair_lines")
+    loads.load_staging_events(wh, tables.log_lines(spark, source_dir))
+    return loads.repair_quarantined_lines(wh)
+
+
 def incremental_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """One incremental run over all raw log files of a fresh warehouse: rows per file loaded."""
     wh = Warehouse.create(spark, "incremental_log_load")

@@ -491,3 +491,32 @@ STAR_INTEGRITY_REPORT_SQL = (
     ])
 )
 REFERENCE_SQL["star_integrity_report"] = STAR_INTEGRITY_REPORT_SQL
+REFERENCE_SQL["peak_concurrent_plays"] = """
+    WITH spans AS (
+        SELECT ts * 1000 AS s, ts * 1000 + CAST(round(length * 1e6) AS BIGINT) AS e
+        FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong' AND length IS NOT NULL)
+    ), moments AS (
+        SELECT s AS moment, 1 AS change FROM spans
+        UNION ALL SELECT e, -1 FROM spans
+        UNION ALL SELECT e // 86400000000 * 86400000000, 0 FROM spans WHERE s // 86400000000 < e // 86400000000
+    ), running AS (
+        SELECT moment, sum(sum(change)) OVER (ORDER BY moment) AS n FROM moments GROUP BY moment
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY moment // 86400000000 ORDER BY n DESC, moment) AS place FROM running
+    )
+    SELECT CAST(make_timestamp(moment) AS DATE) AS day, CAST(n AS BIGINT) AS peak, make_timestamp(moment) AS peak_at
+    FROM ranked WHERE place = 1 AND n > 0
+"""
+REFERENCE_SQL["artist_payout_shares"] = """
+    WITH plays AS (
+        SELECT year(make_timestamp(ts * 1000)) AS year, month(make_timestamp(ts * 1000)) AS month, userId, artist
+        FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong' AND level = 'paid' AND userId <> '')
+    ), weighed AS (
+        SELECT *, 1.0 / count(*) OVER (PARTITION BY year, month, userId) AS weight, count(*) OVER (PARTITION BY year, month) AS of_month
+        FROM plays
+    ), months AS (
+        SELECT year, month, count(DISTINCT userId) AS listeners FROM plays GROUP BY ALL
+    )
+    SELECT year, month, artist, count(*) AS plays, count(*) / any_value(of_month) AS pool_share, sum(weight) / any_value(listeners) AS listener_share
+    FROM weighed JOIN months USING (year, month) GROUP BY year, month, artist
+"""

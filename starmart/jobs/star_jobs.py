@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.time import format_millis
-from starmart.operators import analytics, dimensions, quality, star
+from starmart.operators import analytics, capacity, components, dimensions, quality, recovery, star
 from starmart.operators.constraints import duplicated_keys, null_counts, union_all
 from starmart.operators.staging import map_json_fields, stage_events, stage_songs
 from starmart.sources import tables
@@ -270,3 +270,21 @@ def map_json_fields_job(spark: SparkSession, source_dir: str, keys: list[str] |
     )
     return map_json_fields(fields, ["file_path", "line_no"] + [f"_k{i}" for i in range(len(keys))],
                            ["file_path", "line_no"] + columns)
+
+
+# -- matching, capacity and payouts ------------------------------------------
+
+def canonical_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return components.canonical_songs(stage_songs(tables.song_catalog(spark, source_dir)))
+
+
+def recover_song_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recovery.recover_song_matches(*staged(spark, source_dir))
+
+
+def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.peak_concurrent_plays(tables.log_events(spark, source_dir))
+
+
+def artist_payout_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.artist_payout_shares(tables.log_events(spark, source_dir))

@@ -87,11 +87,16 @@ def _matched_flags(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def unmatched_song_events(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Song-play events matching no catalog song, per (song, artist, whole seconds)."""
-    flagged = _matched_flags(events, songs).where(~F.col("matched"))
-    return flagged.groupBy("song", "artist", F.col("length").alias("seconds")).agg(
+    """Song-play events matching no catalog song, per (song, artist, whole seconds).
+
+    Events are counted before the catalog is asked, so a hot song is one row there.
+    """
+    played = events.where(F.col("page") == NEXT_SONG).groupBy("song", "artist", F.col("length").alias("seconds")).agg(
         F.count(F.lit(1)).alias("events")
     )
+    keys = match_key(songs).select("title", "artist_name", "_seconds")
+    matches = (F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name")) & (F.col("seconds") == F.col("_seconds"))
+    return played.join(keys, matches, "left_anti")
 
 
 def match_rate_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.star import build_artists, build_songplays, build_songs, build_time, build_users
+from starmart.operators.recovery import split_objects
 from starmart.plans.catalog import (
     QUARANTINE_FILES, QUARANTINE_LINES, arranged, bucket_count, conform, create_staging, table_counts,
 )
-from starmart.plans.journal import ensure_journal, journaled_append, materialize, replace_tables, settle, steps
+from starmart.plans.journal import ensure_journal, journaled_append, materialize, record, replace_tables, settle, steps
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.json_tree import below, count_files, log_lines_under, mapped_keys, read_text_files
 from starmart.sources.raw_json import (
-    bad_files, bad_lines, classify_log_lines, classify_song_files, good_rows,
+    GOOD, TYPE, bad_files, bad_lines, classify_log_lines, classify_song_files, good_rows,
 )
 
 STAR_ORDER = ["songplays", "users", "songs", "artists", "time"]
@@ -102,6 +103,38 @@ def load_staging_trees(wh: Warehouse, log_root: str, song_root: str, log_mapping
     ], "table_name string, files bigint, row_count bigint, quarantined bigint")
 
 
+def repair_quarantined_lines(wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Load the whole JSON objects among quarantined log lines into staging_events.
+
+    A line is repaired if it consists of nothing but complete objects, each of
+    which gives a row; a value that does not fit its column becomes NULL.
+    Repaired lines leave the quarantine, all others stay, so a second run
+    recovers nothing. A run that stopped can be repeated with its ``run_id``.
+
+    Returns one row per object: file_path, line_no, object_no and the staging columns.
+    """
+    spark, run = wh.spark, run_id or wh.new_run_id()
+    recovered = wh.pending(run, "recovered")
+    done = steps(spark, wh.db, run)
+    if "repair:ready" not in done:
+        quarantined = wh.read(QUARANTINE_LINES)
+        objects = split_objects(quarantined)
+        place = F.struct("line_no", "object_no").alias("line_no")  # carried through the conversion
+        converted = materialize(classify_log_lines(objects.select("file_path", place, "line")), wh.pending(run, "objects"))
+        rows = converted.select("file_path", "line_no.*", "outcome", *schemas.STAGING_EVENTS.names)
+        unreadable = rows.where(~F.col("outcome").isin(GOOD, TYPE)).select("file_path", "line_no")
+        materialize(rows.drop("outcome").join(unreadable, ["file_path", "line_no"], "left_anti"), recovered)
+        record(spark, wh.db, run, "repair:ready", "done", 0, 0)
+    rows = spark.read.parquet(recovered)
+    if not settle(spark, wh.db, run, "repair:append", wh.table("staging_events"), done.get("repair:append")):
+        journaled_append(spark, wh.db, run, "repair:append", wh.table("staging_events"), rows.select(*schemas.STAGING_EVENTS.names))
+    repaired = rows.select(F.col("file_path").alias("_file"), F.col("line_no").alias("_no")).distinct()
+    same = F.col("file_path").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_no"))
+    left = {QUARANTINE_LINES: lambda: wh.read(QUARANTINE_LINES).join(repaired, same, "left_anti")}
+    replace_tables(spark, run, wh.db, lambda name: wh.pending(run, f"left_{name}"), left)
+    return rows
+
+
 def next_songplay_id(wh: Warehouse) -> int:
     top = wh.read("songplays").agg(F.max("songplay_id")).collect()[0][0]
     return 0 if top is None else int(top) + 1

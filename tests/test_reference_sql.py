@@ -62,6 +62,8 @@ JOBS = {
     "level_changes": aj.level_changes,
     "duplicate_log_rows": aj.duplicate_log_rows,
     "late_log_rows": aj.late_log_rows,
+    "peak_concurrent_plays": sj.peak_concurrent_plays,
+    "artist_payout_shares": sj.artist_payout_shares,
 }
 
 
