@@ -27,6 +27,7 @@ PIECE = 24  # bytes of the pieces of longer words; each begins in the middle of
 SPREAD = 4  # letters between the first and the last of a subsequence, at most
 FADE = 0.7  # weight lost for each letter skipped
 BUCKETS = 1 << 20
+AT_ONCE = 5_000  # words whose subsequences are held in memory together
 LEAST_CLEAN_WEIGHT = 5.0  # a word is toxic if it is this many times as frequent in toxic texts
 
 
@@ -128,7 +129,7 @@ def fit_words(counts: list[tuple[bytes, int, int]], n_landmarks: int) -> tuple[n
 class WordScores(dict):
     """Maps a word to how far it lies on the toxic side, 0 to 1, remembering words it has met."""
 
-    def __init__(self, table: np.ndarray, offset: float, remembered: int = 500_000):
+    def __init__(self, table: np.ndarray, offset: float, remembered: int = 200_000):
         super().__init__()
         self.table, self.offset, self.remembered = table, offset, remembered
 
@@ -137,10 +138,11 @@ class WordScores(dict):
         if len(self) + len(new) > self.remembered:
             self.clear()
             new = list(words)
-        if new:
-            which, bucket, weight = subsequences([plain(w) for w in new])
-            scores = np.bincount(which, weight * self.table[bucket], len(new)) + self.offset
-            self.update(zip(new, np.clip(scores + 0.5, 0, 1).tolist()))
+        for start in range(0, len(new), AT_ONCE):
+            part = new[start : start + AT_ONCE]
+            which, bucket, weight = subsequences([plain(w) for w in part])
+            scores = np.bincount(which, weight * self.table[bucket], len(part)) + self.offset
+            self.update(zip(part, np.clip(scores + 0.5, 0, 1).tolist()))
 
 
 def text_features(texts: list[bytes], scores: WordScores) -> np.ndarray:
