@@ -8,8 +8,6 @@ than the stage at hand. All stages but the last return the columns of
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.bpe import decode_ids, encode_texts
@@ -18,6 +16,7 @@ from starmart.llm.jobs import table, tokenizer_file
 from starmart.llm.secrets import redact_secrets
 from starmart.llm.shingle_join import one_of_each_group
 from starmart.llm.toxicity import score_toxicity, train_toxicity
+from starmart.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ STAGES = [
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each stored below the checkpoint folder that all executors share."""
     docs = table(spark, source_dir, "documents")
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4()}"
+    folder = run_dir(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, source_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
