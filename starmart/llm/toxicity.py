@@ -93,13 +93,17 @@ def kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     return out
 
 
-def fit_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4, steps: int = 20) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss, by Newton steps."""
+def fit_machine(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float = 1e-4, steps: int = 20) -> np.ndarray:
+    """Weights of a linear support vector machine with squared hinge loss, by Newton steps.
+
+    Each row of ``x`` counts on both sides, with the weight it has there.
+    """
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        inside = y * (x @ w) < 1
-        a = x[inside] * weight[inside, None]
-        new = np.linalg.solve(x[inside].T @ a + penalty * np.eye(len(w)), a.T @ y[inside])
+        margin = x @ w
+        of_toxic, of_clean = toxic * (margin < 1), clean * (margin > -1)
+        curve = x.T @ (x * (of_toxic + of_clean)[:, None])
+        new = np.linalg.solve(curve + penalty * np.eye(len(w)), x.T @ (of_toxic - of_clean))
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -118,7 +122,7 @@ def fit_words(counts: list[tuple[bytes, int, int]], n_landmarks: int) -> tuple[n
     kept = values > 1e-6
     to_space = vectors[:, kept] / np.sqrt(values[kept])
     x = np.column_stack([kernel(words, landmarks) @ to_space, np.ones(len(words))])
-    w = fit_machine(np.concatenate([x, x]), np.repeat([1.0, -1.0], len(words)), np.concatenate([toxic, clean]))
+    w = fit_machine(x, toxic, clean)
     of_landmark = to_space @ w[:-1]
     which, bucket, weight = subsequences(landmarks)
     table = np.zeros(BUCKETS)
