@@ -6,21 +6,23 @@ therefore lies in order of m. A shard holds documents of one m, or of a few
 neighbouring ones, and its postings are grouped by term, m and tf, so each
 group's impact is computed once, whatever the number of its documents.
 
-The largest impact of each term bounds what a shard can add to a query. Each
-query first visits the shard with its highest bound. The scores found there
-tell which of the other shards need no visit.
+The index has a row for each term of a shard, so a search reads only the rows
+of its queries' terms. The largest impact of each term bounds what a shard can
+add to a query. Each query first visits the shard with its highest bound. The
+scores found there tell which of the other shards need no visit.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import utf8
@@ -30,11 +32,13 @@ from starmart.session import run_dir
 #: For each byte of a lower-cased text the same byte, or a space if it parts terms. Terms consist of digits, letters and all signs outside ASCII.
 PARTED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 #: Terms that a task puts in order of m at a time, and that a shard of them holds.
-SORTED_TERMS, SHARD_TERMS = 4_000_000, 500_000
+SORTED_TERMS, SHARD_TERMS = 2_000_000, 500_000
 #: Queries that are answered together.
 BLOCK = 5_000
 
-SHARD = "shard long, n_terms long, doc_ids array<long>, terms array<string>, group_ends array<int>, m array<long>, tf array<long>, posting_ends array<int>, postings array<int>"
+#: A row holds a term's groups: their m, tf, number of documents, and these documents' places in the shard. The row with
+#: an empty term lists the shard's documents instead.
+ROW = "shard long, term string, n_terms long, doc_ids array<long>, m array<long>, tf array<long>, n_documents array<long>, postings array<int>"
 
 
 def terms_of(text: str | None) -> list[bytes]:
@@ -47,33 +51,36 @@ def impacts(tf: np.ndarray, m: np.ndarray) -> np.ndarray:
 
 
 class LexicalIndex(NamedTuple):
-    """The stored shards, the number of documents with a term, and that of all their terms."""
+    """The stored rows, the number of documents with a term, and that of all their terms."""
 
-    shards: DataFrame
+    rows: DataFrame
     n_documents: int
     n_terms: int
 
 
-def _shard(doc_ids: list, m: np.ndarray, terms: list[np.ndarray], words: pa.Array) -> pa.RecordBatch:
-    """One shard of documents, their terms given as places in ``words``."""
+def _lists(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The values between neighbouring edges as a list each, with an empty list before them."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], edges]), pa.int32()), pa.array(values))
+
+
+def _shard(number: int, doc_ids: list, m: np.ndarray, terms: list[np.ndarray], words: pa.Array) -> pa.RecordBatch:
+    """The rows of one shard of documents, their terms given as places in ``words``."""
     sizes = np.array([len(t) for t in terms])
     cells, tf = np.unique((np.concatenate(terms).astype(np.int64) << 32) | np.repeat(np.arange(len(terms)), sizes), return_counts=True)
     term, doc = cells >> 32, cells & 0xFFFFFFFF
     m = m[doc]
     order = np.lexsort((tf, m, term))
     term, doc, m, tf = term[order], doc[order], m[order], tf[order]
-    starts = np.flatnonzero(np.concatenate([[True], (np.diff(term) != 0) | (np.diff(m) != 0) | (np.diff(tf) != 0)]))
-    first_groups = np.flatnonzero(np.concatenate([[True], np.diff(term[starts]) != 0]))
-
-    def ends(starts: np.ndarray, end: int) -> np.ndarray:
-        return np.append(starts[1:], end).astype(np.int32)
-
-    columns = {
-        "doc_ids": pa.array(doc_ids, pa.int64()), "terms": words.take(pa.array(term[starts][first_groups])), "group_ends": ends(first_groups, len(starts)),
-        "m": m[starts], "tf": tf[starts], "posting_ends": ends(starts, len(doc)), "postings": doc.astype(np.int32),
-    }
-    lists = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for k, v in columns.items()}
-    return pa.RecordBatch.from_pydict({"n_terms": pa.array([int(sizes.sum())], pa.int64()), **lists})
+    group = np.flatnonzero(np.concatenate([[True], (np.diff(term) != 0) | (np.diff(m) != 0) | (np.diff(tf) != 0)]))
+    first = np.flatnonzero(np.concatenate([[True], np.diff(term[group]) != 0]))
+    group_edges, posting_edges = np.append(first, len(group)), np.append(group[first], len(doc))
+    rows = len(first)
+    return pa.RecordBatch.from_pydict({
+        "shard": pa.array(np.full(rows + 1, number)), "term": pa.concat_arrays([pa.array([""]), words.take(pa.array(term[group][first]))]),
+        "n_terms": pa.array([int(sizes.sum())] + [0] * rows, pa.int64()), "doc_ids": pa.array([doc_ids] + [None] * rows, pa.list_(pa.int64())),
+        "m": _lists(m[group], group_edges), "tf": _lists(tf[group], group_edges), "n_documents": _lists(np.diff(np.append(group, len(doc))), group_edges),
+        "postings": _lists(doc.astype(np.int32), posting_edges),
+    })
 
 
 def build_index(docs: DataFrame, folder: str) -> LexicalIndex:
@@ -92,13 +99,14 @@ def build_index(docs: DataFrame, folder: str) -> LexicalIndex:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, doc_ids, terms, held = Numbers(), [], [], 0
+        following = count(TaskContext.get().partitionId() << 32)
 
         def shards() -> Iterator[pa.RecordBatch]:
             m = np.array([50 + 50 * len(t) * n_documents // n_terms for t in terms])
             order, words = np.argsort(m, kind="stable"), pa.array([w.decode() for w in numbers])
             full = np.cumsum([len(terms[i]) for i in order]) // SHARD_TERMS
             for part in np.split(order, np.flatnonzero(np.diff(full)) + 1):
-                yield _shard([doc_ids[i] for i in part], m[part], [terms[i] for i in part], words)
+                yield _shard(next(following), [doc_ids[i] for i in part], m[part], [terms[i] for i in part], words)
 
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
@@ -112,15 +120,15 @@ def build_index(docs: DataFrame, folder: str) -> LexicalIndex:
         if terms:
             yield from shards()
 
-    indexed = docs.select("doc_id", "text").mapInArrow(index, SHARD.removeprefix("shard long, "))
-    indexed.withColumn("shard", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select("doc_id", "text").mapInArrow(index, ROW).write.parquet(folder)
     return open_index(docs.sparkSession, folder)
 
 
-def open_index(spark, folder: str) -> LexicalIndex:
+def open_index(spark: SparkSession, folder: str) -> LexicalIndex:
     """An index that an earlier run has built."""
-    shards = spark.read.parquet(folder).select([c.split()[0] for c in SHARD.split(", ")])
-    return LexicalIndex(shards, *shards.agg(F.coalesce(F.sum(F.size("doc_ids")), F.lit(0)), F.coalesce(F.sum("n_terms"), F.lit(0))).first())
+    rows = spark.read.schema(ROW).parquet(folder)
+    sums = rows.where("term = ''").agg(F.coalesce(F.sum(F.size("doc_ids")), F.lit(0)), F.coalesce(F.sum("n_terms"), F.lit(0)))
+    return LexicalIndex(rows, *sums.first())
 
 
 class Queries:
@@ -129,7 +137,7 @@ class Queries:
     def __init__(self, texts: list[str | None]):
         numbers = Numbers()
         self.terms = [np.array(sorted({numbers[t] for t in terms_of(text)}), np.int64) for text in texts]
-        self.words = pa.array([w.decode() for w in numbers], pa.string())
+        self.words = [w.decode() for w in numbers]
         self.weights = np.zeros(len(self.words), np.int64)
 
     def weigh(self, n_documents: int, holding: dict[int, int]) -> None:
@@ -140,35 +148,29 @@ class Queries:
 
 
 class Shard:
-    """The part of a shard that some queries need."""
-
-    def __init__(self, row: dict, queries: Queries):
-        arrays = {k: row[k].values.to_numpy() for k in ("group_ends", "m", "tf", "posting_ends", "postings")}
-        self.ids = row["doc_ids"].values
-        self.tf, self.m, self.postings = arrays["tf"], arrays["m"], arrays["postings"]
-        self.posting_starts = np.concatenate([[0], arrays["posting_ends"]])
-        group_starts = np.concatenate([[0], arrays["group_ends"]])
-        places = pc.index_in(queries.words, row["terms"].values)
-        self.groups = {t: (group_starts[i], group_starts[i + 1]) for t, i in enumerate(places.to_pylist()) if i is not None}
-
-    def holding(self) -> dict[int, int]:
-        """For each term the number of documents that hold it."""
-        return {t: int(self.posting_starts[end] - self.posting_starts[start]) for t, (start, end) in self.groups.items()}
+    """What some queries need of a shard: its documents, and what each posting of their terms adds."""
+
+    def __init__(self, rows: pa.Table, queries: Queries):
+        rows = rows.sort_by("number")  # the documents come first, as number -1
+        number = rows["number"].to_numpy()
+        self.ids = rows["doc_ids"].combine_chunks()[0].values
+        m, tf, n, postings = (rows[c].combine_chunks() for c in ("m", "tf", "n_documents", "postings"))
+        of_group = np.repeat(number, np.diff(m.offsets.to_numpy()))
+        each = queries.weights[of_group] * impacts(tf.values.to_numpy(), m.values.to_numpy())
+        self.most = np.zeros(len(queries.words), np.int64)
+        np.maximum.at(self.most, of_group, each)
+        self.postings, self.added = postings.values.to_numpy(), np.repeat(each, n.values.to_numpy())
+        edges = postings.offsets.to_numpy()
+        self.spans = dict(zip(number.tolist(), zip(edges[:-1].tolist(), edges[1:].tolist())))
 
     def bounds(self, queries: Queries) -> np.ndarray:
         """The score that each query can reach at most."""
-        most = np.zeros(len(queries.words), np.int64)
-        for t, (start, end) in self.groups.items():
-            most[t] = queries.weights[t] * impacts(self.tf[start:end], self.m[start:end]).max()
-        return np.array([most[terms].sum() for terms in queries.terms])
-
-    def added(self, queries: Queries) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """For each term its documents and what it adds to their scores."""
-        out = {}
-        for t, (start, end) in self.groups.items():
-            edges = self.posting_starts[start : end + 1]
-            each = queries.weights[t] * impacts(self.tf[start:end], self.m[start:end])
-            out[t] = self.postings[edges[0] : edges[-1]], np.repeat(each, np.diff(edges))
+        return np.array([self.most[terms].sum() for terms in queries.terms], np.int64)
+
+    def scores(self, terms: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(self.ids), np.int64)
+        for start, end in (self.spans[t] for t in terms.tolist() if t in self.spans):
+            out[self.postings[start:end]] += self.added[start:end]
         return out
 
 
@@ -183,30 +185,18 @@ def _best(scores: np.ndarray, ids: pa.Array, k: int, least: int) -> tuple[np.nda
     return found, scores[found]
 
 
-def _visit(shards: DataFrame, queries: Queries, k: int, least: np.ndarray) -> DataFrame:
-    """The k best documents of every task for each query, of those that score ``least`` or more."""
+def _visit(rows: DataFrame, queries: Queries, k: int, least: np.ndarray) -> DataFrame:
+    """Every shard's k best documents for each query, of those that score ``least`` or more."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = least.copy()
-        for batch in batches:
-            for i in range(batch.num_rows):
-                shard = Shard({c: batch.column(c)[i] for c in batch.schema.names}, queries)
-                added, out = shard.added(queries), []
-                for q in np.flatnonzero(shard.bounds(queries) >= np.maximum(1, reached)):
-                    scores = np.zeros(len(shard.ids), np.int64)
-                    for t in queries.terms[q]:
-                        if t in added:
-                            documents, more = added[t]
-                            scores[documents] += more
-                    places, best = _best(scores, shard.ids, k, reached[q])
-                    if len(best) == k:
-                        reached[q] = best[-1]
-                    out.append((np.full(len(best), q, np.int32), places, best))
-                if out:
-                    query, places, best = map(np.concatenate, zip(*out))
-                    yield pa.RecordBatch.from_arrays([pa.array(query), shard.ids.take(pa.array(places)), pa.array(best)], ["query", "doc_id", "score"])
-
-    return shards.mapInArrow(run, "query int, doc_id long, score long")
+    def run(rows: pa.Table) -> pa.Table:
+        shard, out = Shard(rows, queries), [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for q in np.flatnonzero(shard.bounds(queries) >= np.maximum(1, least)):
+            places, best = _best(shard.scores(queries.terms[q]), shard.ids, k, least[q])
+            out.append((np.full(len(best), q, np.int32), places, best))
+        query, places, best = map(np.concatenate, zip(*out))
+        return pa.table({"query": query, "doc_id": shard.ids.take(pa.array(places)), "score": best})
+
+    return rows.groupBy("shard").applyInArrow(run, "query int, doc_id long, score long")
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -243,32 +233,28 @@ def search_index(index: LexicalIndex, items: DataFrame, k: int = 50) -> DataFram
 def _search_block(index: LexicalIndex, block: list, items: DataFrame, k: int) -> DataFrame:
     spark, queries = items.sparkSession, Queries([r.text for r in block])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                held = Shard({c: batch.column(c)[i] for c in batch.schema.names}, queries).holding()
-                yield pa.RecordBatch.from_arrays([pa.array([*held], pa.int32()), pa.array([*held.values()], pa.int64())], ["term", "documents"])
-
-    holding = index.shards.mapInArrow(count, "term int, documents long").groupBy("term").agg(F.sum("documents"))
+    numbers = spark.createDataFrame([("", -1), *((w, i) for i, w in enumerate(queries.words))], "term string, number int")
+    folder = run_dir(spark, "postings")
+    index.rows.join(F.broadcast(numbers), "term").drop("term", "n_terms").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    holding = rows.where("number >= 0").groupBy("number").agg(F.sum(F.size("postings")))
     queries.weigh(index.n_documents, {t: n for t, n in holding.collect()})
 
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                bounds = Shard({c: batch.column(c)[i] for c in batch.schema.names}, queries).bounds(queries)
-                shard = np.full(len(bounds), batch.column("shard")[i].as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(bounds), dtype=np.int32)), pa.array(shard), pa.array(bounds)], ["query", "shard", "bound"])
+    def bound(rows: pa.Table) -> pa.Table:
+        bounds = Shard(rows, queries).bounds(queries)
+        return pa.table({"query": np.arange(len(bounds), dtype=np.int32), "shard": np.full(len(bounds), rows["shard"][0].as_py()), "bound": bounds})
 
-    highest = index.shards.mapInArrow(bound, "query int, shard long, bound long").groupBy("query").agg(F.max_by("shard", F.struct("bound", "shard")).alias("shard"))
+    bounds = rows.groupBy("shard").applyInArrow(bound, "query int, shard long, bound long")
+    highest = bounds.groupBy("query").agg(F.max_by("shard", F.struct("bound", "shard")).alias("shard"))
     first = [r.shard for r in highest.select("shard").distinct().collect()]
     of_first = F.col("shard").isin(first)
-    begun = _top(_visit(index.shards.where(of_first), queries, k, np.zeros(len(block), np.int64)), k).collect()
+    begun = _top(_visit(rows.where(of_first), queries, k, np.zeros(len(block), np.int64)), k).collect()
     least = np.zeros(len(block), np.int64)
     for r in begun:
         if r.rank == k:
             least[r.query] = r.score
     found = spark.createDataFrame([tuple(r)[:3] for r in begun], "query int, doc_id long, score long")
-    best = _top(found.unionByName(_visit(index.shards.where(~of_first), queries, k, least)), k)
+    best = _top(found.unionByName(_visit(rows.where(~of_first), queries, k, least)), k)
     names = spark.createDataFrame([(i, r.item_id) for i, r in enumerate(block)], f"query int, item_id {items.schema['item_id'].dataType.simpleString()}")
     return best.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score")
 
