@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import activity, approx, quality
+from starmart.operators import activity, approx, autoplay, quality, subscriptions
 from starmart.sources import tables
 
 
@@ -52,6 +52,14 @@ def upgrade_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.upgrade_funnel(_log(spark, source_dir))
 
 
+def subscriber_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return subscriptions.subscriber_movement(_log(spark, source_dir))
+
+
+def songs_played_next(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return autoplay.songs_played_next(_log(spark, source_dir), k)
+
+
 def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.weekly_retention_cohorts(_log(spark, source_dir))
 

@@ -15,10 +15,10 @@ from starmart.jobs.star_jobs import staged
 from starmart.operators import dimensions, star
 from starmart.operators.constraints import union_all
 from starmart.operators.staging import stage_songs
-from starmart.plans import ask, catalog, incremental, layout, loads, refresh, upsert
+from starmart.plans import ask, catalog, incremental, layout, loads, mart, refresh, upsert
 from starmart.plans.journal import materialize
 from starmart.plans.warehouse import Warehouse
-from starmart.sources import tables
+from starmart.sources import drift, tables
 from starmart.sources.json_tree import below, scan_letter_partitions, song_files_under
 from starmart.sources.raw_json import classify_song_files, bad_files, good_rows
 
@@ -125,6 +125,17 @@ def repair_quarantined_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.repair_quarantined_lines(wh)
 
 
+def source_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields of the raw log and song files against the staging columns."""
+    return drift.source_field_drift(tables.log_lines(spark, source_dir), tables.song_files(spark, source_dir))
+
+
+def listening_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every song play in one wide table, stored by month."""
+    wh = staged_warehouse(spark, source_dir, "listening_mart")
+    return mart.store_listening_mart(wh, wh.read("staging_events"), wh.read("staging_songs"))
+
+
 def incremental_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """One incremental run over all raw log files of a fresh warehouse: rows per file loaded."""
     wh = Warehouse.create(spark, "incremental_log_load")

@@ -520,3 +520,39 @@ REFERENCE_SQL["artist_payout_shares"] = """
     SELECT year, month, artist, count(*) AS plays, count(*) / any_value(of_month) AS pool_share, sum(weight) / any_value(listeners) AS listener_share
     FROM weighed JOIN months USING (year, month) GROUP BY year, month, artist
 """
+REFERENCE_SQL["subscriber_movement"] = """
+    WITH seen AS (
+        SELECT *, date_trunc('month', make_timestamp(ts * 1000)) AS m FROM log_events WHERE userId <> ''
+    ), months AS (
+        SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM seen
+    ), edges AS (
+        SELECT m FROM months UNION SELECT m + INTERVAL 1 MONTH FROM months
+    ), states AS (
+        SELECT e.m, userId, arg_max(level = 'paid' AND page <> 'Cancellation Confirmation', (ts, itemInSession, level, page)) AS subscribes,
+            arg_max(page, (ts, itemInSession, level, page)) AS page
+        FROM edges e JOIN seen s ON make_timestamp(s.ts * 1000) < e.m GROUP BY ALL
+    ), moves AS (
+        SELECT months.m, b.userId, a.subscribes AS before, b.subscribes AS now, b.page
+        FROM months JOIN states b ON b.m = months.m + INTERVAL 1 MONTH LEFT JOIN states a ON a.m = months.m AND a.userId = b.userId
+    )
+    SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, count(*) FILTER (before) AS opening,
+        count(*) FILTER (now AND before IS NULL) AS first_seen, count(*) FILTER (now AND NOT before) AS upgraded,
+        count(*) FILTER (before AND NOT now AND page = 'Cancellation Confirmation') AS cancelled,
+        count(*) FILTER (before AND NOT now AND page <> 'Cancellation Confirmation') AS downgraded, count(*) FILTER (now) AS closing
+    FROM moves GROUP BY m
+"""
+REFERENCE_SQL["songs_played_next"] = """
+    WITH pairs AS (
+        SELECT artist, song, lead(artist) OVER session AS next_artist, lead(song) OVER session AS next_song
+        FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong' AND userId <> '')
+        WINDOW session AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, artist NULLS FIRST, song NULLS FIRST)
+    ), counted AS (
+        SELECT *, count(*) AS times FROM pairs
+        WHERE artist IS NOT NULL AND song IS NOT NULL AND next_artist IS NOT NULL AND next_song IS NOT NULL GROUP BY ALL
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY artist, song ORDER BY times DESC, next_artist, next_song) AS rank,
+            sum(times) OVER (PARTITION BY artist, song) AS total
+        FROM counted
+    )
+    SELECT artist, song, CAST(rank AS INTEGER) AS rank, next_artist, next_song, times, times / total AS share FROM ranked WHERE rank <= 10
+"""

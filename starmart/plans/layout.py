@@ -18,9 +18,12 @@ from starmart.session import shuffle_partitions
 
 
 def write_bucketed(df: DataFrame, db: str, name: str, key: str, buckets: int, sort_key: str) -> str:
-    """Store ``df`` as a managed table bucketed by ``key`` and sorted by ``sort_key``."""
+    """Store ``df`` as a managed table bucketed by ``key``, each bucket one file sorted by ``sort_key``.
+
+    Rows are dealt to tasks as they are to buckets, so a task writes whole buckets.
+    """
     table = qualified(db, name)
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(sort_key).format("parquet").saveAsTable(table)
+    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(sort_key).format("parquet").saveAsTable(table)
     return table
 
 
@@ -34,7 +37,10 @@ def write_sorted(df: DataFrame, db: str, name: str, key: str, partitions: int |
 
 
 def bucketed_join(spark: SparkSession, songplays_table: str, users_table: str) -> DataFrame:
-    """Fact rows joined to users on user_id, counted per users.level."""
+    """Fact rows joined to users on user_id, counted per users.level.
+
+    Matching buckets are merged where they lie; without the hint users would be copied to all tasks.
+    """
     sp = spark.table(songplays_table).select("user_id")
     us = spark.table(users_table).select("user_id", "level")
-    return sp.join(us, "user_id").groupBy("level").agg(F.count(F.lit(1)).alias("plays"))
+    return sp.join(us.hint("merge"), "user_id").groupBy("level").agg(F.count(F.lit(1)).alias("plays"))

@@ -64,6 +64,8 @@ JOBS = {
     "late_log_rows": aj.late_log_rows,
     "peak_concurrent_plays": sj.peak_concurrent_plays,
     "artist_payout_shares": sj.artist_payout_shares,
+    "subscriber_movement": aj.subscriber_movement,
+    "songs_played_next": aj.songs_played_next,
 }
 
 
