@@ -8,6 +8,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.bpe import decode_ids, encode_texts
@@ -155,6 +156,25 @@ def test_vector_search_equals_all_products(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("size", [1, 2**26])
+def test_vector_search_over_several_groups_with_many_ties(spark, size):
+    """Few different vectors, most of them many times; large ones multiply exactly too."""
+    rng = random.Random(4)
+    vectors = {i: [size * rng.randint(0, 1) + (i % 7 == 0) for _ in range(3)] if i % 3 else [size] * 3 for i in range(1500)}
+    found = {tuple(r) for r in top_products(spark.createDataFrame([*vectors.items()], "vec_id long, vector array<long>"), F.col("vec_id") % 100 == 0, 5).collect()}
+    dot = lambda a, b: sum(x * y for x, y in zip(a, b))
+    assert found == {
+        (q, rank + 1, i, -s) for q in range(0, 1500, 100)
+        for rank, (s, i) in enumerate(sorted((-dot(vectors[q], v), i) for i, v in vectors.items() if i != q)[:5])
+    }
+
+
+def test_vector_search_without_rows_or_queries(spark):
+    none = spark.createDataFrame([], "vec_id long, vector array<long>")
+    assert top_products(none, F.col("vec_id") > 0, 5).isEmpty()
+    assert top_products(spark.createDataFrame([(1, [1])], none.schema), F.col("vec_id") > 1, 5).isEmpty()
+
+
 def test_lattice_sums_all_segmentations():
     import numpy as np
 
