@@ -20,7 +20,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Further notices, of up to 64 words, of which most words must stand there.
+#: Further notices, of any length, of which most words must stand there.
 NOTICES = {
     "all rights reserved": "all-rights-reserved",
     "cc by nc": "cc-by-nc",
@@ -70,11 +70,11 @@ def find_notices(docs: DataFrame, id_column: str, phrases: dict[str, str], notic
     votes = grams.join(F.broadcast(pairs), "hash").where("w.a = t.a and w.b = t.b")
     of_template = [id_column, "template", "label", "phrase", "pairs"]
     diagonals = votes.groupBy(*of_template, (F.col("p") - F.col("q")).alias("diagonal")).agg(
-        F.expr("bit_or(shiftleft(1L, q))").alias("seen")
+        F.collect_set("q").alias("seen")
     )
     near = Window.partitionBy(id_column, "template").orderBy("diagonal").rangeBetween(-shift, shift)
-    joined = diagonals.withColumn("near", F.when(F.col("phrase"), F.col("seen")).otherwise(F.expr("bit_or(seen)").over(near)))
-    found = joined.withColumn("share", F.bit_count("near") / F.col("pairs"))
+    joined = diagonals.withColumn("near", F.when(F.col("phrase"), F.col("seen")).otherwise(F.array_distinct(F.flatten(F.collect_list("seen").over(near)))))
+    found = joined.withColumn("share", F.size("near") / F.col("pairs"))
     best = Window.partitionBy(id_column, "template").orderBy("diagonal").rangeBetween(-shift, -1)
     return (
         found.where(F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(share))
