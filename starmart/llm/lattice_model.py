@@ -22,8 +22,8 @@ from starmart.llm.hashing import LETTERS, mixed, span_hashes, utf8
 
 LONGEST = 12  # bytes of a piece
 WORD_END = b"\n"  # no word holds it
-#: Words whose counts travel to every executor; all others are joined.
-FREQUENT = 50_000
+#: Words that are more than one in this many travel to every executor, so there are never more of them; all others are joined.
+FREQUENT = 400_000
 #: Taken off the count of every word seen, and left to the segmentations.
 DISCOUNT = 0.75
 
@@ -173,7 +173,7 @@ def score_texts(docs: DataFrame, held_out: Column, pieces_path: str, fits: int =
     """
     marked = docs.select("doc_id", "text", held_out.alias("held_out"))
     words = count_words(marked.select("text", (~F.col("held_out")).alias("trained"))).checkpoint()
-    train_words, distinct = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
+    train_words, distinct, all_words = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_texts = marked.where("not held_out").count()
     left = DISCOUNT * distinct / train_words if train_words else 1.0
     tokens, distinct = train_words + train_texts, distinct + (train_texts > 0)
@@ -197,7 +197,7 @@ def score_texts(docs: DataFrame, held_out: Column, pieces_path: str, fits: int =
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(known.astype(np.int64)), pa.array(base), pa.array(scores)], ["word", "n", "known", "base", "score"])
 
     weighed = words.mapInArrow(weigh, "word binary, n long, known long, base double, score double").checkpoint()
-    frequent = {bytes(w): x for w, *x in weighed.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "known", "base", "score").collect()}
+    frequent = {bytes(w): x for w, *x in weighed.where(F.col("n") > all_words / FREQUENT).select("word", "known", "base", "score").collect()}
     of_end = [int(train_texts > 0), float(np.log10((train_texts + 0.5) / divisor)), float(np.log10(ends))]
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
