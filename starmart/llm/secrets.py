@@ -15,17 +15,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import unused_name
+
 #: 16 or more characters that keys are made of.
 #: The first group holds the 40 characters before, or all if there are fewer.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]{16})(?<=([\s\S]{40}|^[\s\S]{0,39}))([A-Za-z0-9+/_\-]{16,}+)"
 #: Words that name a credential.
 CREDENTIAL_WORDS = ["token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key", "credential", "auth"]
+#: The name of a credential up to the sign that assigns a value to it.
+NAMED = r"(?<![a-z])(?:" + "|".join(CREDENTIAL_WORDS) + r")[\"'\])]*+\s*+[:=]"
 #: The whole value assigned to a credential, of any length and characters: up to the closing quote,
-#: or else to the next white space without punctuation at its end. The first group holds the name and the sign.
+#: or else to the next white space or the next credential. The first group holds the name and the sign.
 ASSIGNED = (
-    r"(?i)(?<![a-z])((?:" + "|".join(CREDENTIAL_WORDS) + r")[\"'\])]*+\s*+[:=]{1,2}\s*+[\"']?+)"
-    r"""(?=((?<=")(?!")[^\r\n]+?(?=(?<!\\)")|(?<=')(?!')[^\r\n]+?(?=(?<!\\)')|(?!["'])\S*[^\s.,;)\]}"'>]))"""
+    r"(?i)(" + NAMED + r"[:=]?+\s*+[\"']?+)"
+    r"""(?=((?<=")(?!")[^\r\n]+?(?=(?<!\\)")|(?<=')(?!')[^\r\n]+?(?=(?<!\\)')|(?<!["'])(?:(?!""" + NAMED + r""")\S)++))"""
 )
+#: Signs that end a sentence or an expression, not a value without quotes.
+CLOSING = ".,;)]}\"'>"
 #: What often stands after the name of a credential without being one.
 PLAIN_WORDS = ["required", "optional", "string", "none", "null", "true", "false", "missing", "invalid", "expired", "forgotten", "incorrect", "changed", "reset", "example", "undefined", "default", "hidden", "never", "request", "response", "settings", "config", "environ"]
 #: Words before hashes and numbers that are no secret.
@@ -47,7 +53,10 @@ def candidates(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
 
     ``_text`` tells the texts apart.
     """
-    found = F.concat(places(text, CANDIDATE), places(text, ASSIGNED))
+    trimmed = F.transform(places(text, ASSIGNED), lambda p: F.when(p["before"].rlike("[\"']$"), p).otherwise(
+        F.struct(p["before"].alias("before"), F.rtrim(p["candidate"], F.lit(CLOSING)).alias("candidate"))
+    ))
+    found = F.concat(places(text, CANDIDATE), F.filter(trimmed, lambda p: p["candidate"] != ""))
     numbered = docs.withColumn("_text", F.monotonically_increasing_id())
     return with_features(numbered.select("_text", *keep, F.explode(F.array_distinct(found)).alias("_place")).select("_text", *keep, "_place.*"))
 
@@ -133,11 +142,13 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """The same rows with every secret in ``text`` replaced; texts without one stay as they are."""
-    keyed = docs.withColumn("_row", F.xxhash64(text))
-    found = find_secrets(keyed, train_forest(labelled_findings(docs.sparkSession)), ["_row"], text)
-    of_text = found.groupBy("_row").agg(F.array_sort(F.collect_set("candidate"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
+    row, secrets = unused_name(docs, "row"), unused_name(docs, "secrets")
+    keyed = docs.withColumn(row, F.xxhash64(text))
+    texts = keyed.select(F.col(row).alias("row"), F.col(text).alias("text"))
+    found = find_secrets(texts, train_forest(labelled_findings(docs.sparkSession)), ["row"])
+    of_text = found.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_set("candidate"), lambda a, b: F.length(b) - F.length(a)).alias(secrets))
     quoted = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
     # the letters of a short secret may also occur within words, which stay
     without = lambda t, s: F.when(F.length(s) < 16, F.regexp_replace(t, quoted(s), F.lit(REDACTED))).otherwise(F.replace(t, s, F.lit(REDACTED)))
-    clean = F.aggregate("_secrets", F.col(text), without)
-    return keyed.join(of_text, "_row", "left").withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(clean)).select(docs.columns)
+    clean = F.aggregate(secrets, F.col(text), without)
+    return keyed.join(of_text, row, "left").withColumn(text, F.when(F.col(secrets).isNull(), F.col(text)).otherwise(clean)).drop(row, secrets)

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import unused_name
 from starmart.llm.components import connected_components
 from starmart.llm.hashing import Words, mixed, span_hashes, utf8
 
@@ -224,6 +225,7 @@ def one_of_each_group(docs: DataFrame, size: int = 5, similarity: Fraction = Fra
     joined = join_similar(docs, size, similarity)
     rows = joined.where("n_links > 0").groupBy("row").agg(F.first("doc_id").alias("id"), F.first("component_id").alias("component_id"), F.count("*").alias("copies"))
     gone = rows.where("not id <=> component_id or copies > 1").select("row", F.expr("id <=> component_id").alias("first")).checkpoint()
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    repeated = keyed.join(gone.where("first").select("row"), "row", "left_semi").dropDuplicates(["row"])
-    return keyed.join(gone.select("row"), "row", "left_anti").unionByName(repeated).drop("row").select(docs.columns)
+    row = unused_name(docs, "row")
+    keyed, gone = docs.withColumn(row, F.xxhash64("doc_id", "text")), gone.select(F.col("row").alias(row), F.col("first").alias("is_first"))
+    repeated = keyed.join(gone.where("is_first").select(row), row, "left_semi").dropDuplicates([row])
+    return keyed.join(gone.select(row), row, "left_anti").unionByName(repeated).drop(row)

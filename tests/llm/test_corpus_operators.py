@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 from starmart.llm.bpe import decode_ids, encode_texts
 from starmart.llm.decontamination import ItemFinder, find_benchmark_items, shingle_counts, weighted_similarity
 from starmart.llm.lattice_model import Lattice, likelihood_report
-from starmart.llm.licenses import license_report
+from starmart.llm.licenses import find_notices, license_report, license_words
 from starmart.llm.repeats import remove_repeats
-from starmart.llm.secrets import redact_secrets
+from starmart.llm.secrets import candidates, redact_secrets
 from starmart.llm.sharding import deal_into_shards, document_shards
 from starmart.llm.shingle_join import join_similar, one_of_each_group
 from starmart.llm.toxicity import score_toxicity, train_toxicity
@@ -156,6 +156,14 @@ def test_vector_search_equals_all_products(spark):
     assert found == expected
 
 
+def test_a_long_notice_with_changed_words_is_found(spark):
+    notice = prose(8, 150)
+    texts = [(1, "before " + notice), (2, edited(edited(notice, 70), 20)), (3, notice.replace(" ", " more ", 1)), (4, " ".join(notice.split()[:100]))]
+    words = spark.createDataFrame(texts, "id long, text string").select("id", license_words(F.col("text")).alias("words"))
+    found = {r.id: r for r in find_notices(words, "id", {}, {notice: "house"}).collect()}
+    assert set(found) == {1, 2, 3} and found[1].start == 1 and found[1].share == 1.0 and 0.9 < found[2].share < 1.0
+
+
 @pytest.mark.parametrize("size", [1, 2**26])
 def test_vector_search_over_several_groups_with_many_ties(spark, size):
     """Few different vectors, most of them many times; large ones multiply exactly too."""
@@ -230,3 +238,20 @@ def test_assigned_passwords_of_any_form_are_replaced(spark):
     found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [s for i, s in enumerate(secrets) if s in found[i]] == [] and found[10] == rows[-1][1]
     assert all(t.startswith("set ") and t.endswith(" and go") for i, t in found.items() if i < 10)
+
+
+def test_candidates_of_a_long_text_without_spaces_do_not_overlap(spark):
+    """Made-up minified code of a megabyte that assigns to credentials all along."""
+    code = "".join(f"a.token=b{i % 50}.c;" for i in range(65_000))
+    found = candidates(spark.createDataFrame([(1, code)], "doc_id long, text string"), ["doc_id"])
+    assert 50 <= found.agg(F.count("*"), F.sum("length")).first()[0] and found.agg(F.sum("length")).first()[0] < len(code)
+
+
+def test_columns_named_like_helper_columns_stay(spark):
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # made up for the test
+    rows = spark.createDataFrame([(1, LONG, 7, "a", "b"), (2, LONG, 8, "c", "d"), (3, f'token = "{key}"', 9, "e", "f")], "doc_id long, text string, row int, _row string, secrets string")
+    kept = one_of_each_group(rows)
+    assert kept.columns == rows.columns and sorted(r[2:] for r in kept.collect()) == [(7, "a", "b"), (9, "e", "f")]
+    clean = redact_secrets(rows)
+    assert clean.columns == rows.columns and sorted(r[2:] for r in clean.collect()) == [(7, "a", "b"), (8, "c", "d"), (9, "e", "f")]
+    assert key not in clean.where("doc_id = 3").first().text
