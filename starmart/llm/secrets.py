@@ -28,7 +28,7 @@ NAMED = r"(?<![a-z])(?:" + "|".join(CREDENTIAL_WORDS) + r")[\"'\])]*+\s*+[:=]"
 #: or else to the next white space or the next credential. The first group holds the name and the sign.
 ASSIGNED = (
     r"(?i)(" + NAMED + r"[:=]?+\s*+[\"']?+)"
-    r"""(?=((?<=")(?!")[^\r\n]+?(?=(?<!\\)")|(?<=')(?!')[^\r\n]+?(?=(?<!\\)')|(?<!["'])(?:(?!""" + NAMED + r""")\S)++))"""
+    r"""(?=((?<=")(?!")[^\r\n]+?(?=(?<!\\)")|(?<=')(?!')[^\r\n]+?(?=(?<!\\)')|(?!["'])(?:(?!""" + NAMED + r""")\S)++))"""
 )
 #: Signs that end a sentence or an expression, not a value without quotes.
 CLOSING = ".,;)]}\"'>"
