@@ -17,12 +17,14 @@ DEFAULT_BUCKETS = 64
 LAYOUT = "table_layout"
 QUARANTINE_LINES = "quarantine_log_lines"
 QUARANTINE_FILES = "quarantine_song_files"
+ORIGINS = "staged_log_rows"
 JOURNAL = "load_journal"
 
 # What a warehouse stores besides the staging and star tables.
 OTHER_TABLES = {
     QUARANTINE_LINES: "file_path string, line_no bigint, line string, reason string",
     QUARANTINE_FILES: "file_path string, body string, reason string",
+    ORIGINS: "file_path string, row_digest binary",
     JOURNAL: "run_id string, step string, state string, rows_before bigint, rows bigint, at timestamp_ntz",
     LAYOUT: "buckets int, at timestamp_ntz",
 }
@@ -71,10 +73,10 @@ def arranged(name: str, rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def create_staging(spark: SparkSession, db: str) -> None:
-    """Create the staging tables and quarantines if missing (a first run needs them)."""
+    """Create the staging tables, the origins of their rows and the quarantines if missing (a first run needs them)."""
     for name, schema in schemas.STAGING_TABLES.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({schemas.ddl(schema)}) USING parquet")
-    for name in (QUARANTINE_LINES, QUARANTINE_FILES):
+    for name in (QUARANTINE_LINES, QUARANTINE_FILES, ORIGINS):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({OTHER_TABLES[name]}) USING parquet")
 
 
@@ -101,6 +103,8 @@ def drop_tables(spark: SparkSession, db: str, staging: bool = False) -> list[str
         names = list(schemas.STAGING_TABLES) + names
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(db, name)}")
+    if staging:  # they tell of staging rows that are gone
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(db, ORIGINS)}")
     return names
 
 

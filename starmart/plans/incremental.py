@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.plans.catalog import QUARANTINE_LINES, create_staging
+from starmart.plans.catalog import ORIGINS, QUARANTINE_LINES, create_staging
 from starmart.plans.journal import JOURNAL, record, ensure_journal, journaled_append, materialize, settle, steps
+from starmart.plans.loads import row_origins
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.raw_json import GOOD, PARSE, TYPE, bad_lines, classify_log_lines, good_rows
 
 REGISTRY = "loaded_log_files"
 _PLAN = "inc:plan"
-_STEPS = [("inc:staging_events", "staging_events"), ("inc:quarantine", QUARANTINE_LINES), ("inc:registry", REGISTRY)]
+_STEPS = [("inc:staging_events", "staging_events"), ("inc:quarantine", QUARANTINE_LINES),
+          ("inc:origins", ORIGINS), ("inc:registry", REGISTRY)]
 
 
 def _ensure(wh: Warehouse) -> None:
@@ -43,6 +45,7 @@ def _finish(wh: Warehouse, run: str) -> None:
     parts = {
         "inc:staging_events": good_rows(classified, schemas.STAGING_EVENTS),
         "inc:quarantine": bad_lines(classified),
+        "inc:origins": row_origins(classified),
         "inc:registry": per_file,
     }
     done = steps(spark, wh.db, run)

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.star import build_artists, build_songplays, build_songs, build_time, build_users
 from starmart.operators.recovery import split_objects
 from starmart.plans.catalog import (
-    QUARANTINE_FILES, QUARANTINE_LINES, arranged, bucket_count, conform, create_staging, table_counts,
+    ORIGINS, QUARANTINE_FILES, QUARANTINE_LINES, arranged, bucket_count, conform, create_staging, table_counts,
 )
 from starmart.plans.journal import ensure_journal, journaled_append, materialize, record, replace_tables, settle, steps
 from starmart.plans.warehouse import Warehouse
@@ -32,11 +32,22 @@ def _counts(wh: Warehouse, counts: dict[str, int]) -> DataFrame:
     return wh.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
+def row_digest() -> Column:
+    """Tells staged log rows apart; NULLs and their places count."""
+    return F.unhex(F.md5(F.to_json(F.struct(*schemas.STAGING_EVENTS.names))))
+
+
+def row_origins(classified: DataFrame) -> DataFrame:
+    """The file and digest of every staging row among classified log lines."""
+    return classified.where(F.col("outcome") == GOOD).select("file_path", row_digest().alias("row_digest"))
+
+
 def load_staging_events(wh: Warehouse, lines: DataFrame, run_id: str | None = None,
                         narrowing: str = "half_up", keys: list[str] | None = None) -> int:
     """Append the good rows of raw log lines to staging_events and quarantine the bad lines.
 
-    Lines are classified once into a pending folder; both appends read it.
+    Lines are classified once into a pending folder; all appends read it. The
+    file of each row is kept, so that the file can be replaced later.
     ``keys`` names the JSON key that feeds each column, by default the column's name.
     Returns the number of staging rows appended.
     """
@@ -52,6 +63,8 @@ def load_staging_events(wh: Warehouse, lines: DataFrame, run_id: str | None = No
         n = done["staging_events"]["rows"]
     if not settle(wh.spark, wh.db, run, QUARANTINE_LINES, wh.table(QUARANTINE_LINES), done.get(QUARANTINE_LINES)):
         journaled_append(wh.spark, wh.db, run, QUARANTINE_LINES, wh.table(QUARANTINE_LINES), bad_lines(classified))
+    if not settle(wh.spark, wh.db, run, ORIGINS, wh.table(ORIGINS), done.get(ORIGINS)):
+        journaled_append(wh.spark, wh.db, run, ORIGINS, wh.table(ORIGINS), row_origins(classified))
     return n
 
 
@@ -128,6 +141,9 @@ def repair_quarantined_lines(wh: Warehouse, run_id: str | None = None) -> DataFr
     rows = spark.read.parquet(recovered)
     if not settle(spark, wh.db, run, "repair:append", wh.table("staging_events"), done.get("repair:append")):
         journaled_append(spark, wh.db, run, "repair:append", wh.table("staging_events"), rows.select(*schemas.STAGING_EVENTS.names))
+    if not settle(spark, wh.db, run, "repair:origins", wh.table(ORIGINS), done.get("repair:origins")):
+        origins = rows.select("file_path", row_digest().alias("row_digest"))
+        journaled_append(spark, wh.db, run, "repair:origins", wh.table(ORIGINS), origins)
     repaired = rows.select(F.col("file_path").alias("_file"), F.col("line_no").alias("_no")).distinct()
     same = F.col("file_path").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_no"))
     left = {QUARANTINE_LINES: lambda: wh.read(QUARANTINE_LINES).join(repaired, same, "left_anti")}
