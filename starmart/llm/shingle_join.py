@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import unused_name
-from starmart.llm.components import connected_components
 from starmart.llm.hashing import Words, mixed, span_hashes, utf8
+from starmart.operators.components import connected_components
 
 #: Sets of one family that are compared at once.
 BLOCK = 512
