@@ -18,31 +18,20 @@ from starmart.llm.shingle_join import one_of_each_group
 from starmart.llm.toxicity import score_toxicity, train_toxicity
 from starmart.session import run_dir
 
-#: Rows that travel to Python workers at once. The operators work on no more than that together.
-BATCH = 500
-
-
-def send_few_texts(spark: SparkSession) -> None:
-    """Make the session send texts to Python in small batches, so that long ones do not fill an executor's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that are more likely clean than toxic."""
-    send_few_texts(spark)
     model = train_toxicity(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
     return score_toxicity(docs, model, score="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    send_few_texts(spark)
     return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
-    send_few_texts(spark)
     found = find_benchmark_items(docs, table(spark, source_dir, "benchmark"), found="_leaks")
     return found.where("size(_leaks) = 0").drop("_leaks")
 
@@ -54,7 +43,6 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Add token ids, and the text decoded from them as what a model will see."""
-    send_few_texts(spark)
     path = tokenizer_file("byte_bpe_50k.json")
     return decode_ids(encode_texts(docs, path), path)
 
