@@ -11,7 +11,12 @@ segments has a chance below ``MISS``. A small set with such segments is indexed
 in full instead, and with any one shingle of a segment left out, which lets
 segments agree that differ in one shingle.
 
-Documents that agree in a segment form families. All pairs of a family are
+Sets that share a passage agree in segments too, so many that agree are not
+similar. A sketch holds for each of its bits whether an odd number of a set's
+shingles falls there; two sketches differ in no more bits than their sets in
+shingles, which rules out nearly all dissimilar pairs and no similar one.
+
+Documents that are left as pairs form families. All pairs of a family are
 compared in blocks, by counting the bits that their sets have in common.
 """
 
@@ -20,6 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +39,9 @@ from starmart.operators.components import connected_components
 #: Sets of one family that are compared at once.
 BLOCK = 512
 MISS = 1e-6
+SKETCH_BITS = 1024
+#: Sets that agree in a segment are compared by their sketches up to this number; more of them form a family at once.
+SKETCHED = 1000
 
 
 class ShingleSets:
@@ -54,6 +63,12 @@ class ShingleSets:
         np.add.at(sums, self.text, mixed(self.shingles))
         self.keys = mixed(sums + self.sizes.astype(np.uint64)).view(np.int64)
 
+    def sketches(self) -> list[bytes]:
+        """Per set the parities of how many shingles fall on each bit."""
+        bit = self.text * SKETCH_BITS + (mixed(self.shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        odd = np.bincount(bit, minlength=len(self.sizes) * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1
+        return [x.tobytes() for x in np.packbits(odd.astype(bool), axis=1)]
+
 
 class Segments:
     """How the sets of each size band are cut into segments."""
@@ -111,6 +126,49 @@ class Segments:
         )
 
 
+def compare_sketches(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    """Tie the sets that may be similar to others of their group.
+
+    Rows (group, set, n_shingles, sketch) come group by group. Returns edges
+    (a, b) that connect, within each group, all sets whose sketches allow it.
+    """
+    kept = None
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([b for b in (kept, batch) if b is not None]).combine_chunks() if kept or batch else None
+        if not rows:
+            continue
+        group = rows["group"].to_numpy()
+        # the last group may go on in the next batch
+        whole = len(group) if batch is None else int(np.flatnonzero(group != group[-1]).max(initial=-1)) + 1
+        kept = next(iter(rows.slice(whole).to_batches()), None)
+        if whole:
+            yield _tied(rows.slice(0, whole), group[:whole], similarity)
+
+
+def _tied(rows: pa.Table, group: np.ndarray, similarity: Fraction) -> pa.RecordBatch:
+    sets, sizes = rows["set"].to_numpy(), rows["n_shingles"].to_numpy()
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(sets), -1)
+    near, far = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
+    low, high = [], []
+    for apart in range(1, len(sets)):
+        one = np.flatnonzero(group[apart:] == group[:-apart])
+        if not len(one):
+            break
+        other = one + apart
+        differing = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
+        possible = differing * far <= (sizes[one] + sizes[other]) * near
+        low.append(one[possible])
+        high.append(other[possible])
+    low, high = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (low, high))
+    least = np.arange(len(sets))
+    while (least[low] != least[high]).any():
+        smaller = np.minimum(least[low], least[high])
+        np.minimum.at(least, low, smaller)
+        np.minimum.at(least, high, smaller)
+    tied = np.flatnonzero(least != np.arange(len(sets)))
+    return pa.RecordBatch.from_arrays([pa.array(sets[tied]), pa.array(sets[least[tied]])], ["a", "b"])
+
+
 def compare_family(table: pa.Table, similarity: Fraction) -> pa.Table:
     """The links within one block of a family, or between two.
 
@@ -158,7 +216,7 @@ def join_similar(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets_of(batches, size):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets.sizes), pa.array(sets.keys)], ["doc_id", "row", "n_shingles", "set"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets.sizes), pa.array(sets.keys), pa.array(sets.sketches(), pa.binary())], ["doc_id", "row", "n_shingles", "set", "sketch"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments, seen = Segments(similarity), set()
@@ -174,12 +232,20 @@ def join_similar(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction
             cut = [sets.shingles[e - n : e].tobytes() for e, n in zip(ends, sets.sizes)]
             yield pa.RecordBatch.from_arrays([*batch.columns[3:], pa.array(cut, pa.binary())], [*batch.schema.names[3:], "shingles"])
 
-    described = keyed.mapInArrow(describe, f"doc_id {dict(docs.dtypes)['doc_id']}, row long, n_shingles long, set long").checkpoint()
+    described = keyed.mapInArrow(describe, f"doc_id {dict(docs.dtypes)['doc_id']}, row long, n_shingles long, set long, sketch binary").checkpoint()
     sets = described.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
     signatures = keyed.mapInArrow(index, "signature long, set long")
-    least = F.min("set").over(Window.partitionBy("signature"))
-    candidates = signatures.select(F.col("set").alias("a"), least.alias("b")).where("a != b")
+    agreeing = Window.partitionBy("signature")
+    found = {"least": F.min("set"), "most": F.max("set"), "all": F.bit_xor("set"), "size": F.count("*")}
+    # the same sets often agree in many segments and are then one group
+    groups = signatures.select("set", *[x.over(agreeing).alias(name) for name, x in found.items()]).where("least != most").distinct().checkpoint()
+    sketched = groups.where(F.col("size") <= SKETCHED).select(F.xxhash64(*found).alias("group"), "set").join(
+        described.where("n_shingles > 0").groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "set"
+    ).select("group", "set", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
+    candidates = sketched.mapInArrow(lambda batches: compare_sketches(batches, similarity), "a long, b long").unionAll(
+        groups.where(F.col("size") > SKETCHED).select("set", "least")
+    )
     families = connected_components(candidates).withColumnsRenamed({"node": "set", "component": "family"})
 
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ from starmart.llm.licenses import find_notices, license_report, license_words
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.secrets import candidates, redact_secrets
 from starmart.llm.sharding import deal_into_shards, document_shards
-from starmart.llm.shingle_join import join_similar, one_of_each_group
+from starmart.llm.shingle_join import ShingleSets, compare_sketches, join_similar, one_of_each_group
 from starmart.llm.toxicity import score_toxicity, train_toxicity
 from starmart.llm.vector_search import top_products
 
@@ -82,6 +83,18 @@ def test_similarity_join_equals_all_pairs(docs, size, similarity):
     assert Counter(map(tuple, found)) == expected
 
 
+def test_sets_that_only_share_a_passage_are_not_compared_in_full():
+    """Of one group, whose made-up texts all hold the same passage, only the near copies are tied, also across batches."""
+    texts = [f"{prose(100 + i, 200)} {LONG}".encode() for i in range(8)]
+    texts += [edited(texts[i].decode(), 20).encode() for i in (1, 6)]
+    sets = ShingleSets(texts, 5)
+    columns = [[7] * 10 + [9] * 2, [*range(10), 10, 11], [*sets.sizes.tolist(), *sets.sizes[[2, 2]].tolist()], [*sets.sketches(), *[sets.sketches()[2]] * 2]]
+    rows = pa.table(dict(zip(["group", "set", "n_shingles", "sketch"], columns)))
+    for size in (1, 5, 12):
+        found = compare_sketches(iter(rows.to_batches(max_chunksize=size)), Fraction(4, 5))
+        assert sorted(tuple(r.values()) for b in found for r in b.to_pylist()) == [(8, 1), (9, 6), (11, 10)]
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = sorted((r.doc_id or 0) for r in one_of_each_group(docs).collect())
     assert kept == [0, 1, 4, 5, 6, 7, 8, 9, 10]
