@@ -33,7 +33,7 @@ def approx_distinct_listeners(log_events: DataFrame) -> DataFrame:
 
 def approx_length_quantiles(log_events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact play count and estimated median, 90th and 99th percentile of length per level."""
-    p = distinct_plays(log_events).where(F.col("length").isNotNull())
+    p = distinct_plays(log_events.where(F.col("length").isNotNull()), "ts", "level", "length")
     q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
     out = p.groupBy("level").agg(F.count(F.lit(1)).alias("plays"), q.alias("_q"))
     return out.select(

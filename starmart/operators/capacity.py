@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import each_once
 from starmart.operators.star import NEXT_SONG
 
 SECOND = 1_000_000
@@ -53,7 +54,7 @@ def artist_payout_shares(log_events: DataFrame) -> DataFrame:
     mean, over the month's listeners, of the artist's part of their plays. Both
     add up to 1 within a month. Plays without an artist form a group of their own.
     """
-    paid = log_events.where((F.col("page") == NEXT_SONG) & (F.col("level") == "paid") & (F.col("userId") != "")).distinct()
+    paid = each_once(log_events.where((F.col("page") == NEXT_SONG) & (F.col("level") == "paid") & (F.col("userId") != "")), "ts", "userId", "artist")
     at = F.timestamp_add("MILLISECOND", F.col("ts"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     month = [F.year(at).alias("year"), F.month(at).alias("month")]
     counts = paid.groupBy(*month, "userId", "artist").agg(F.count("*").alias("n"))
