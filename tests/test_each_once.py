@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.operators import approx
+from starmart.operators import activity, approx
 from starmart.operators.keys import each_once
 from tests.builders import TS, event, events_df
 
 NARROW = [
     approx.approx_length_quantiles,
+    activity.plays_by_weekday_level,
 ]
 
 
