@@ -42,11 +42,10 @@ def with_previous(
     data = df.withColumn("_bkt", bucket)
     w = Window.partitionBy(key, "_bkt").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     within = data.select("*", *[F.lag(c).over(w).alias(f"_lag_{i}") for i, c in enumerate(carry)],
-                         F.row_number().over(w).alias("_pos"))
-    # the last row of each (key, bucket): largest in order, NULLs lowest like the window
-    last_row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
-    last = data.groupBy(key, "_bkt").agg(F.max(last_row).alias("_last"))
+                         F.row_number().over(w).alias("_pos"), F.lead(F.lit(1)).over(w).isNull().alias("_ends"))
+    # the last row of each (key, bucket), found where the window already has the rows together
+    last_row = F.struct(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
+    last = within.where("_ends").select(key, "_bkt", last_row.alias("_last"))
     wb = Window.partitionBy(key).orderBy("_bkt")
     carried = last.select(key, "_bkt", F.lag("_last").over(wb).alias("_before"))
     joined = within.join(carried, [key, "_bkt"], "left")

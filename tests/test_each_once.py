@@ -11,6 +11,7 @@ from tests.builders import TS, event, events_df
 NARROW = [
     approx.approx_length_quantiles,
     activity.plays_by_weekday_level,
+    activity.sessions_by_gap,
 ]
 
 
