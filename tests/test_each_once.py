@@ -12,6 +12,7 @@ NARROW = [
     approx.approx_length_quantiles,
     activity.plays_by_weekday_level,
     activity.sessions_by_gap,
+    activity.artist_audience_by_gender,
 ]
 
 
