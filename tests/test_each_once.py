@@ -13,6 +13,7 @@ NARROW = [
     activity.plays_by_weekday_level,
     activity.sessions_by_gap,
     activity.artist_audience_by_gender,
+    activity.plays_by_listener_region,
 ]
 
 
