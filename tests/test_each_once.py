@@ -14,6 +14,7 @@ NARROW = [
     activity.sessions_by_gap,
     activity.artist_audience_by_gender,
     activity.plays_by_listener_region,
+    activity.top_artists_by_month,
 ]
 
 
