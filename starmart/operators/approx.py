@@ -49,7 +49,7 @@ def heavy_hitter_songs(log_events: DataFrame, share: float = 0.001) -> DataFrame
     song and task; the threshold is applied to exact counts, which meets any
     heavy-hitter error bound.
     """
-    p = distinct_plays(log_events).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    p = distinct_plays(log_events.where(F.col("song").isNotNull() & F.col("artist").isNotNull()), "ts", "song", "artist")
     counts = p.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays_est"))
     total = counts.agg(F.sum("plays_est")).scalar()
     return counts.where(F.col("plays_est") >= total * F.lit(share)).select("song", "artist", "plays_est")

@@ -15,6 +15,7 @@ NARROW = [
     activity.artist_audience_by_gender,
     activity.plays_by_listener_region,
     activity.top_artists_by_month,
+    approx.heavy_hitter_songs,
 ]
 
 
