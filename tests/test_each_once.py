@@ -16,6 +16,7 @@ NARROW = [
     activity.plays_by_listener_region,
     activity.top_artists_by_month,
     approx.heavy_hitter_songs,
+    activity.plays_by_hour,
 ]
 
 
