@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_listeners(log_events: DataFrame) -> DataFrame:
     """Distinct listeners (within any relative error bound) and plays per (year, month, artist)."""
-    p = distinct_plays(log_events).where(is_listener() & F.col("artist").isNotNull())
+    p = distinct_plays(log_events.where(is_listener() & F.col("artist").isNotNull()), "ts", "userId", "artist")
     out = p.groupBy(
         F.year("event_time").alias("year"), F.month("event_time").alias("month"), "artist"
     ).agg(

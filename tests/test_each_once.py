@@ -17,6 +17,7 @@ NARROW = [
     activity.top_artists_by_month,
     approx.heavy_hitter_songs,
     activity.plays_by_hour,
+    approx.approx_distinct_listeners,
 ]
 
 
