@@ -18,6 +18,7 @@ NARROW = [
     approx.heavy_hitter_songs,
     activity.plays_by_hour,
     approx.approx_distinct_listeners,
+    activity.session_summary,
 ]
 
 
