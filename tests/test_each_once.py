@@ -19,6 +19,7 @@ NARROW = [
     activity.plays_by_hour,
     approx.approx_distinct_listeners,
     activity.session_summary,
+    activity.user_song_play_counts,
 ]
 
 
