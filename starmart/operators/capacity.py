@@ -23,7 +23,7 @@ def peak_concurrent_plays(log_events: DataFrame, slice_seconds: int = 60) -> Dat
     short slices of time, and each slice is given the number of plays that the
     slices before it left running, so no task holds a whole day.
     """
-    plays = log_events.where((F.col("page") == NEXT_SONG) & F.col("length").isNotNull() & F.col("ts").isNotNull()).distinct()
+    plays = each_once(log_events.where((F.col("page") == NEXT_SONG) & F.col("length").isNotNull() & F.col("ts").isNotNull()), "ts", "length")
     start = F.col("ts") * 1000
     spans = plays.select(start.alias("start"), (start + F.round(F.col("length") * SECOND).cast("bigint")).alias("end")).where("start < end")
     spans = spans.groupBy("start", "end").agg(F.count("*").alias("n"))

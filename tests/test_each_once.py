@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.operators import activity, approx
+from starmart.operators import activity, approx, capacity
 from starmart.operators.keys import each_once
 from tests.builders import TS, event, events_df
 
@@ -20,6 +20,7 @@ NARROW = [
     approx.approx_distinct_listeners,
     activity.session_summary,
     activity.user_song_play_counts,
+    capacity.peak_concurrent_plays,
 ]
 
 
