@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import ratio
-from starmart.operators.activity import listener_plays
+from starmart.operators.activity import NEXT_SONG, is_listener
+from starmart.operators.keys import each_once
 from starmart.operators.sequences import hour_bucket, with_previous
 
 
@@ -19,8 +20,10 @@ def songs_played_next(log_events: DataFrame, k: int = 10) -> DataFrame:
     nothing follows it.
     """
     order = ["ts", "itemInSession", "artist", "song"]
-    plays = listener_plays(log_events).select(F.struct("userId", "sessionId").alias("session"), *order)
-    followed = with_previous(plays, "session", order, ["artist", "song"], hour_bucket(F.col("ts")))
+    plays = log_events.where((F.col("page") == NEXT_SONG) & is_listener()).select(
+        "*", F.struct("userId", "sessionId").alias("session"), hour_bucket(F.col("ts")).alias("hour"))
+    plays = each_once(plays, "session", "hour", *order, near=["session", "hour"])
+    followed = with_previous(plays, "session", order, ["artist", "song"], F.col("hour"))
     pairs = followed.select(
         F.col("prev_artist").alias("artist"), F.col("prev_song").alias("song"),
         F.col("artist").alias("next_artist"), F.col("song").alias("next_song"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.operators import activity, approx, capacity
+from starmart.operators import activity, approx, autoplay, capacity
 from starmart.operators.keys import each_once
 from tests.builders import TS, event, events_df
 
 NARROW = [
     approx.approx_length_quantiles,
     activity.plays_by_weekday_level,
+    autoplay.songs_played_next,
     activity.sessions_by_gap,
     activity.artist_audience_by_gender,
     activity.plays_by_listener_region,
