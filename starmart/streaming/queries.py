@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.time import from_epoch_millis
 from starmart.operators.constraints import require_not_null
-from starmart.operators.keys import dense_ids
+from starmart.operators.keys import ROW_HASHES, dense_ids, row_hashes
 from starmart.operators.staging import stage_events
 from starmart.operators.star import songplay_candidates
 from starmart.plans.journal import journaled_append, materialize, settle, steps
@@ -42,15 +42,18 @@ def utc_wall_clock(col: Column) -> Column:
     return from_epoch_millis(F.unix_millis(col))
 
 
-def deduplicated(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Stream rows equal in every column kept once, within the watermark."""
+def deduplicated(events: DataFrame, *columns: str, lateness: str = LATENESS) -> DataFrame:
+    """``columns`` and ``event_time`` of stream rows; rows equal in every column are kept once, within the watermark.
+
+    The state holds a time and two hashes for each row, not the row.
+    """
     timed = events.withColumn("event_time", event_time()).withWatermark("event_time", lateness)
-    return timed.dropDuplicates(LOG_COLUMNS + ["event_time"])
+    return timed.select(*columns, "event_time", *row_hashes(LOG_COLUMNS)).dropDuplicates(["event_time", *ROW_HASHES])
 
 
 def plays_per_window(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Plays and distinct listeners per one-hour event-time window."""
-    plays = deduplicated(stream_table(spark, source, LOG_EVENTS).where(F.col("page") == NEXT_SONG))
+    plays = deduplicated(stream_table(spark, source, LOG_EVENTS).where(F.col("page") == NEXT_SONG), "userId")
     per_listener = plays.groupBy(F.window("event_time", "1 hour").alias("w"), "userId").agg(
         F.count(F.lit(1)).alias("n")
     ).select(F.col("w.start").alias("ws"), F.col("w.end").alias("we"), "userId", "n")
@@ -65,7 +68,7 @@ def plays_per_window(spark: SparkSession, source: str, work: str) -> DataFrame:
 
 def sliding_plays(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Plays per level in one-hour windows sliding every 15 minutes."""
-    plays = deduplicated(stream_table(spark, source, LOG_EVENTS).where(F.col("page") == NEXT_SONG))
+    plays = deduplicated(stream_table(spark, source, LOG_EVENTS).where(F.col("page") == NEXT_SONG), "level")
     counts = plays.groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"), "level").agg(
         F.count(F.lit(1)).alias("plays")
     ).select(F.col("w.start").alias("ws"), F.col("w.end").alias("we"), "level", "plays")
@@ -83,7 +86,7 @@ def session_windows(spark: SparkSession, source: str, work: str, gap: str = "30
     and the sink keeps the newest full result.
     """
     plays = deduplicated(
-        stream_table(spark, source, LOG_EVENTS).where((F.col("page") == NEXT_SONG) & (F.col("userId") != ""))
+        stream_table(spark, source, LOG_EVENTS).where((F.col("page") == NEXT_SONG) & (F.col("userId") != "")), "userId"
     )
     sessions = plays.groupBy("userId", F.session_window("event_time", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("plays")
@@ -121,7 +124,7 @@ def late_drop_counts(spark: SparkSession, source: str, work: str, lateness: str
     counts once).
     """
     plays = stream_table(spark, source, LOG_EVENTS, max_files).where(F.col("page") == NEXT_SONG)
-    timed = deduplicated(plays, lateness)
+    timed = deduplicated(plays, lateness=lateness)
     counts = timed.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("plays")
     ).select(F.col("w.start").alias("ws"), F.col("w.end").alias("we"), "plays")
@@ -135,12 +138,12 @@ def late_drop_counts(spark: SparkSession, source: str, work: str, lateness: str
 def dedup_events(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Each distinct log record once, however far apart its copies arrive.
 
-    The seen-record state has no watermark, so it holds every distinct record;
-    the parquet file sink commits each batch exactly once.
+    The seen-record state has no watermark, so it keeps two hashes of every
+    distinct record, on disk; the parquet file sink commits each batch exactly once.
     """
-    ev = stream_table(spark, source, LOG_EVENTS).dropDuplicates(LOG_COLUMNS)
+    ev = stream_table(spark, source, LOG_EVENTS).select("*", *row_hashes(LOG_COLUMNS)).dropDuplicates(ROW_HASHES).select(*LOG_COLUMNS)
     out = f"{work}/sink"
-    run_to_end(ev.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work}/checkpoint")
+    run_to_end(ev.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work}/checkpoint", state_on_disk=spark)
     return spark.read.schema(LOG_EVENTS).parquet(out)
 
 

@@ -14,6 +14,8 @@ from starmart.plans import loads
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import tables
 from starmart.streaming import queries as sq
+from starmart.streaming.sinks import ON_DISK, STATE_STORE
+from tests.builders import event, events_df
 from tests.compare import diff
 from tests.conftest import sf_dir
 
@@ -113,3 +115,14 @@ def test_streamed_songplays_equal_the_batch_fact(spark, split_logs):
     cols = [c for c in ref.columns if c != "songplay_id"]
     assert not diff(got.select(cols).collect(), ref.select(cols).collect())
     assert got.select("songplay_id").distinct().count() == ref.count()
+
+
+def test_seen_records_are_kept_on_disk_as_hashes(spark, tmp_path):
+    """Made-up records: equal ones count once, those that lack different fields stay apart."""
+    rows = [event(), event(), event(song=None), event(artist=None), event(userAgent="agent/2")]
+    events_df(spark, rows).write.parquet(f"{tmp_path}/log")
+    before = spark.conf.get(STATE_STORE)
+    found = sq.dedup_events(spark, f"{tmp_path}/log", f"{tmp_path}/work")
+    assert sorted(map(str, found.collect())) == sorted(map(str, events_df(spark, rows).distinct().collect()))
+    assert ON_DISK in (tmp_path / "work/checkpoint/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE) == before
