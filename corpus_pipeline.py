@@ -53,10 +53,16 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Add token ids, and the text decoded from them as what a model will see."""
+    """Add token ids, and the text decoded from them as what a model will see.
+
+    The ids are stored before they are decoded: done in one pass, both steps would
+    hold a tokenizer in Python workers of their own at the same time.
+    """
     send_few_texts(spark)
     path = tokenizer_file("byte_bpe_50k.json")
-    return decode_ids(encode_texts(docs, path), path)
+    encoded = run_dir(spark, "encoded")
+    encode_texts(docs, path).write.parquet(encoded)
+    return decode_ids(spark.read.parquet(encoded), path)
 
 
 STAGES = [

@@ -29,3 +29,10 @@ def test_every_stage_takes_out_its_own_and_leaves_the_rest(spark, tmp_path):
     assert all((r.row, r._row, r.lang) == (i, str(i), None if i % 7 == 0 else "en") for i, r in kept.items())
     assert KEY not in kept[1004].text and kept[1004].text.startswith(prose(9005, 30))
     assert all(r.text == texts[i] for i, r in kept.items() if i != 1004)
+
+
+def test_ids_are_decoded_from_storage(spark):
+    """Encoding and decoding in one pass would hold two tokenizers for each core."""
+    tokens = corpus_pipeline.tokenize(spark, spark.createDataFrame([(1, "a b")], "doc_id long, text string"), "")
+    assert tokens._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert tokens.count() == 1
