@@ -121,16 +121,19 @@ def late_drop_counts(spark: SparkSession, source: str, work: str, lateness: str
     the watermark advances as the files arrive.  An aggregation alone may
     still count a late row; the deduplication step filters every row behind
     the watermark, so late rows reliably stop counting (and each record
-    counts once).
+    counts once).  What is left is counted batch by batch and summed up in the
+    end, so the counts need no state of their own.
     """
     plays = stream_table(spark, source, LOG_EVENTS, max_files).where(F.col("page") == NEXT_SONG)
     timed = deduplicated(plays, lateness=lateness)
-    counts = timed.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("plays")
-    ).select(F.col("w.start").alias("ws"), F.col("w.end").alias("we"), "plays")
-    sink = UpsertLog(f"{work}/sink", ["ws"])
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink.write), f"{work}/checkpoint")
-    rows = sink.read(spark, ["ws", "we", "plays"])
+    sink = UpsertLog(f"{work}/sink", ["ws", "_batch"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("plays"))
+        sink.write(counts.select(F.col("w.start").alias("ws"), F.col("w.end").alias("we"), "plays"), batch_id)
+
+    run_to_end(timed.writeStream.outputMode("append").foreachBatch(count), f"{work}/checkpoint")
+    rows = sink.read(spark, ["ws", "_batch", "we", "plays"]).groupBy("ws", "we").agg(F.sum("plays").alias("plays"))
     return rows.select(utc_wall_clock(F.col("ws")).alias("window_start"),
                        utc_wall_clock(F.col("we")).alias("window_end"), "plays")
 
