@@ -27,20 +27,23 @@ def tell_rows(rows: DataFrame, facts: DataFrame, keys: list[str], n_rows: int) -
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (a, b) the smallest node reachable from every node: (node, component).
 
-    In each round every node ties itself and its neighbours to the smallest
-    among them, which turns each component into a star around its smallest
-    node; paths shrink by half or more a round. Nodes without an edge to another
-    node have no row.
+    Each round ties the smaller neighbours of every node to the smallest among
+    them, then its larger neighbours to that one as well. This turns each
+    component into a star around its smallest node. An edge is only ever moved,
+    so dense groups never give more edges than they came with. Nodes without an
+    edge to another node have no row.
     """
     shared_dir(edges.sparkSession)  # rounds are stored there
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = now
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("size"))
-        tied = tell_rows(both, least, ["a"], 2 * now[0])
-        edges = tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct().checkpoint()
+        least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("size"))
+        others = tell_rows(edges, least.where("size > 1"), ["a"], now[0]).where("b != least")
+        smaller = others.select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        ends = smaller.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "b")
+        centres = smaller.groupBy("b").agg(F.count("*").alias("size")).join(ends, "b", "left").withColumn("least", F.coalesce("least", "b"))
+        edges = tell_rows(smaller, centres, ["b"], now[0]).select("a", F.col("least").alias("b")).distinct().checkpoint()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

@@ -41,6 +41,15 @@ def test_components_equal_brute_force_with_a_chain_and_a_hub(spark, monkeypatch,
     assert len(found) == len({r.node for r in found}) and {r.node: r.component for r in found} == smallest_reachable(edges)
 
 
+def test_a_dense_group_never_gives_more_edges_than_it_came_with(spark, monkeypatch):
+    """Made-up nodes that are each tied to several others, as near copies are."""
+    edges, moved = {(20 + i, i * k % 20) for i in range(300) for k in range(1, 8)}, []
+    monkeypatch.setattr(components, "tell_rows", lambda *args, real=components.tell_rows: moved.append(real(*args)) or moved[-1])
+    found = connected_components(spark.createDataFrame(sorted(edges), "a int, b int")).collect()
+    assert {r.node: r.component for r in found} == smallest_reachable(sorted(edges))
+    assert max(rows.count() for rows in moved) <= len(edges)
+
+
 def test_songs_share_an_id_when_plays_cannot_tell_them_apart(spark):
     rows = [
         song(song_id="C"), song(song_id="B", duration=153.4), song(song_id="B", title="Other"), song(song_id="A", title="Other"), song(song_id="A"),
