@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 
 DEFAULT_BUCKETS = 64
+STORED_AS = "USING parquet OPTIONS (compression 'zstd')"
 LAYOUT = "table_layout"
 QUARANTINE_LINES = "quarantine_log_lines"
 QUARANTINE_FILES = "quarantine_song_files"
@@ -52,7 +53,7 @@ def create_tables(
         tables = {**schemas.STAGING_TABLES, **tables}
     for name, schema in tables.items():
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({schemas.ddl(schema)}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({schemas.ddl(schema)}) {STORED_AS}"
             + _layout_clause(name, buckets)
         )
         made.append(name)
@@ -75,9 +76,9 @@ def arranged(name: str, rows: DataFrame, buckets: int) -> DataFrame:
 def create_staging(spark: SparkSession, db: str) -> None:
     """Create the staging tables, the origins of their rows and the quarantines if missing (a first run needs them)."""
     for name, schema in schemas.STAGING_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({schemas.ddl(schema)}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({schemas.ddl(schema)}) {STORED_AS}")
     for name in (QUARANTINE_LINES, QUARANTINE_FILES, ORIGINS):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({OTHER_TABLES[name]}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({OTHER_TABLES[name]}) {STORED_AS}")
 
 
 def register_tables(spark: SparkSession, db: str, folder: str) -> None:
@@ -88,7 +89,7 @@ def register_tables(spark: SparkSession, db: str, folder: str) -> None:
     for name, columns in OTHER_TABLES.items():
         tables[name] = columns, ""
     for name, (columns, layout) in tables.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({columns}) USING parquet{layout} LOCATION '{folder}/{name}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({columns}) {STORED_AS}{layout} LOCATION '{folder}/{name}'")
 
 
 def bucket_count(spark: SparkSession, db: str) -> int:

@@ -73,7 +73,7 @@ def settle(spark: SparkSession, db: str, run_id: str, step: str, table: str, ent
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: the rows are fixed and lineage is cut."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 

@@ -11,9 +11,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart import schemas
-from starmart.operators.star import build_artists, build_songplays, build_songs, build_time, build_users
+from starmart.operators.keys import stored_ids
+from starmart.operators.star import (
+    build_artists, build_songplays, build_songs, build_time, build_users, checked_candidates,
+)
 from starmart.operators.recovery import split_objects
 from starmart.plans.catalog import (
     ORIGINS, QUARANTINE_FILES, QUARANTINE_LINES, arranged, bucket_count, conform, create_staging, table_counts,
@@ -168,6 +172,30 @@ def star_tables(events: DataFrame, songs: DataFrame, start: int = 0,
     }
 
 
+#: Tasks that share the song plays of one bucket, so that a listener with many plays is not one task's work.
+TASKS_PER_BUCKET = 4
+
+
+def pending_plays(events: DataFrame, songs: DataFrame, buckets: int) -> DataFrame:
+    """The distinct song plays, without ids, as they are stored before the fact takes them.
+
+    One shuffle brings equal plays together and deals them by the buckets of the
+    fact, which can then be filled without moving them again. The plays of a
+    listener lie side by side, as they have much in common and take less room so.
+    """
+    layout = StructType(schemas.SONGPLAYS.fields[1:])
+    bucket = F.pmod(F.hash(schemas.DISTRIBUTION_KEYS["songplays"]), F.lit(buckets))
+    part = F.pmod(F.hash("start_time"), F.lit(TASKS_PER_BUCKET))
+    plays = conform(checked_candidates(events, songs), layout).select("*", bucket.alias("_bucket"), part.alias("_part"))
+    distinct = plays.repartition("_bucket", "_part").distinct()
+    return distinct.sortWithinPartitions("_bucket", "user_id", "start_time").select(*layout.names)
+
+
+def star_rows(name: str, rows: DataFrame, buckets: int, start: int = 0) -> DataFrame:
+    """Pending rows as their star table takes them: song plays numbered from ``start``, others dealt by bucket."""
+    return stored_ids(rows, "songplay_id", start) if name == "songplays" else arranged(name, rows, buckets)
+
+
 def load_star(
     wh: Warehouse,
     events: DataFrame | None = None,
@@ -192,6 +220,7 @@ def load_star(
     sg = songs if songs is not None else wh.read("staging_songs")
     done = steps(spark, wh.db, run)
     buckets = bucket_count(spark, wh.db)
+    builders = star_tables(ev, sg, missing_year=missing_year)
     appended: dict[str, int] = {}
     for i, name in enumerate(STAR_ORDER):
         if stop_after is not None and i >= stop_after:
@@ -201,8 +230,9 @@ def load_star(
             appended[name] = 0
             continue
         start = next_songplay_id(wh) if name == "songplays" else 0
-        rows = materialize(star_tables(ev, sg, start, missing_year)[name](), wh.pending(run, name))
-        appended[name] = journaled_append(spark, wh.db, run, name, target, arranged(name, rows, buckets))
+        built = pending_plays(ev, sg, buckets) if name == "songplays" else builders[name]()
+        rows = materialize(built, wh.pending(run, name))
+        appended[name] = journaled_append(spark, wh.db, run, name, target, star_rows(name, rows, buckets, start))
     return _counts(wh, appended)
 
 
@@ -218,6 +248,7 @@ def load_star_idempotent(wh: Warehouse, events: DataFrame | None = None, songs:
     ev = events if events is not None else wh.read("staging_events")
     sg = songs if songs is not None else wh.read("staging_songs")
     buckets = bucket_count(wh.spark, wh.db)
-    replace_tables(wh.spark, run, wh.db, lambda name: wh.pending(run, name), star_tables(ev, sg, 0),
-                   lambda name, rows: arranged(name, rows, buckets))
+    builders = star_tables(ev, sg) | {"songplays": lambda: pending_plays(ev, sg, buckets)}
+    replace_tables(wh.spark, run, wh.db, lambda name: wh.pending(run, name), builders,
+                   lambda name, rows: star_rows(name, rows, buckets))
     return table_counts(wh.spark, wh.db, STAR_ORDER)

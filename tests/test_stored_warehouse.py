@@ -177,3 +177,17 @@ def test_a_mapping_of_wrong_length_fails_before_anything_is_loaded(spark, tmp_pa
     with pytest.raises(ValueError, match="2 keys for 10 columns"):
         loads.load_staging_trees(wh, logs, songs, log_paths, song_paths)
     assert not spark.catalog.tableExists(wh.table("staging_events"))
+
+
+def shuffles(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_song_plays_are_dealt_once_and_numbered_without_gaps(spark, stored):
+    events, songs = stored.read("staging_events"), stored.read("staging_songs")
+    assert len(shuffles(loads.pending_plays(events, F.broadcast(songs), 4))) == 1
+    many = events_df(spark, [event(userId=str(i % 7), ts=TS + i // 2) for i in range(200)])
+    more = loads.load_star(stored, stage_events(many), songs).collect()[0].row_count
+    plays = stored.read("songplays")
+    assert more == star.distinct_songplays(stage_events(many), songs).count() == 200
+    assert sorted(r.songplay_id for r in plays.collect()) == list(range(plays.count()))
