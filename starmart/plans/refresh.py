@@ -102,8 +102,7 @@ def erase_listeners(wh: Warehouse, user_ids: DataFrame | None = None, run_id: st
         "users": lambda: wh.read("users").join(erased, "user_id", "left_anti").select(*schemas.USERS.names),
         "time": lambda: wh.read("time").join(play_times, "start_time", "left_semi"),
     }
-    buckets = bucket_count(spark, wh.db)
-    left = replace_tables(spark, run, wh.db, lambda name: wh.pending(run, name), builders,
-                          lambda name, rows: arranged(name, rows, buckets))
+    # what remains is still in the order of its buckets, so it is not dealt anew
+    left = replace_tables(spark, run, wh.db, lambda name: wh.pending(run, name), builders)
     report = [(name, done[f"erase:{name}"]["rows_before"] - left[name], left[name]) for name in tables]
     return spark.createDataFrame(report, "table_name string, rows_removed bigint, rows_left bigint")

@@ -191,3 +191,10 @@ def test_song_plays_are_dealt_once_and_numbered_without_gaps(spark, stored):
     plays = stored.read("songplays")
     assert more == star.distinct_songplays(stage_events(many), songs).count() == 200
     assert sorted(r.songplay_id for r in plays.collect()) == list(range(plays.count()))
+
+
+def test_rewritten_tables_are_stored_compactly(stored):
+    refresh.erase_listeners(stored)
+    for name in ("staging_events", "songplays"):
+        files = stored.read(name).inputFiles()
+        assert files and all(".zstd." in f for f in files)
