@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators.keys import dense_ids
+from starmart.operators.keys import ROW_HASHES, row_hashes, stored_ids
 from starmart.operators.star import FACT_COLUMNS, NEXT_SONG, checked_candidates
-from starmart.plans.catalog import arranged, bucket_count, conform
+from starmart.plans.catalog import arranged, bucket_count
 from starmart.plans.journal import journaled_append, materialize, record, replace_tables, settle, steps
 from starmart.plans.loads import STAR_ORDER, load_staging, next_songplay_id, star_tables
 from starmart.plans.warehouse import Warehouse
@@ -23,8 +23,10 @@ CANCELLED = "Cancellation Confirmation"
 
 
 def _missing(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The different rows that are not stored yet; NULLs are equal."""
-    return rows.distinct().subtract(stored.select(*rows.columns))
+    """The different rows that are not stored yet; NULLs are equal. Of the stored rows only hashes travel."""
+    hashes = row_hashes(rows.columns)
+    known = stored.select(*hashes).distinct()
+    return rows.distinct().select("*", *hashes).join(known, ROW_HASHES, "left_anti").select(*rows.columns)
 
 
 def refresh_star(wh: Warehouse, lines: DataFrame, files: DataFrame, run_id: str | None = None,
@@ -49,8 +51,7 @@ def refresh_star(wh: Warehouse, lines: DataFrame, files: DataFrame, run_id: str
     if not any(name in done for name in STAR_ORDER):
         plays = checked_candidates(new_events, songs).unionByName(checked_candidates(events, new_songs))
         added = _missing(plays.select(*FACT_COLUMNS), wh.read("songplays"))
-        numbered = dense_ids(added, "songplay_id", start=next_songplay_id(wh))
-        materialize(conform(numbered, schemas.SONGPLAYS), wh.pending(run, "songplays"))
+        materialize(added, wh.pending(run, "songplays"))
         builders = star_tables(new_events, new_songs, missing_year=missing_year)
         for name in STAR_ORDER[1:]:
             materialize(_missing(builders[name](), wh.read(name)), wh.pending(run, name))
@@ -62,6 +63,8 @@ def refresh_star(wh: Warehouse, lines: DataFrame, files: DataFrame, run_id: str
             before, added = done[name]["rows_before"], done[name]["rows"]
         else:
             before = wh.read(name).count()
+            if name == "songplays":
+                rows = stored_ids(rows, "songplay_id", start=next_songplay_id(wh))
             added = journaled_append(spark, wh.db, run, name, wh.table(name), arranged(name, rows, buckets))
         report.append((name, before, added, before + added))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")

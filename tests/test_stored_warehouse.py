@@ -193,6 +193,14 @@ def test_song_plays_are_dealt_once_and_numbered_without_gaps(spark, stored):
     assert sorted(r.songplay_id for r in plays.collect()) == list(range(plays.count()))
 
 
+def test_stored_plays_travel_as_hashes_when_new_ones_are_sought(stored):
+    plays = stored.read("songplays").drop("songplay_id")
+    known = [line for line in shuffles(refresh._missing(plays, stored.read("songplays"))) if "_hash64" in line]
+    assert known and not any("user_agent" in line for line in known)
+    assert refresh._missing(plays, stored.read("songplays")).count() == 0
+    assert refresh._missing(plays, stored.read("songplays").where("user_id = '10'")).count() == plays.where("user_id != '10'").count() > 0
+
+
 def test_rewritten_tables_are_stored_compactly(stored):
     refresh.erase_listeners(stored)
     for name in ("staging_events", "songplays"):
