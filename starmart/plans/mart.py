@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.components import canonical_songs
 from starmart.operators.dimensions import songs_one_per_key
+from starmart.operators.keys import ROW_HASHES, row_hashes
 from starmart.operators.recovery import recover_song_matches
 from starmart.operators.star import NEXT_SONG, build_songs, match_key
 from starmart.plans.warehouse import Warehouse
@@ -31,25 +32,32 @@ def songs_behind_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+#: Tasks that share the plays of one month.
+TASKS_PER_MONTH = 64
+
+
 def listening_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Every distinct staged song play once, with its listener and the song behind it, if known."""
-    plays = events.where(F.col("page") == NEXT_SONG).distinct().select(
+    """Every distinct staged song play once, with its listener and the song behind it, if known.
+
+    Equal plays have the same song behind them, so repeats are dropped after the
+    song is found: the shuffle that brings them together also deals the plays by month.
+    """
+    plays = events.where(F.col("page") == NEXT_SONG).select(
         F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "gender", "level", "location",
-        F.col("sessionId").alias("session_id"), "song", "artist", F.col("length").alias("seconds"),
+        F.col("sessionId").alias("session_id"), "song", "artist", F.col("length").alias("seconds"), *row_hashes(events.columns),
     )
     known = songs_behind_plays(events, songs).toDF(*[f"_{c}" for c in PLAYED], "found", "song_id", "artist_id", "song_year")
     same = (F.col("song") == F.col("_song")) & (F.col("artist") == F.col("_artist")) & F.col("seconds").eqNullSafe(F.col("_seconds"))
-    return plays.join(known, same, "left").select(
+    found = plays.join(known, same, "left").select(
         *plays.columns, F.coalesce("found", F.lit("none")).alias("found"), "song_id", "artist_id", "song_year",
         F.year("start_time").alias("year"), F.month("start_time").alias("month"),
+        F.pmod(ROW_HASHES[0], F.lit(TASKS_PER_MONTH)).alias("_part"),
     )
+    return found.repartition("year", "month", "_part").distinct().drop("_part", *ROW_HASHES)
 
 
 def store_listening_mart(wh: Warehouse, events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Store the plays split by year and month; returns the stored table.
-
-    Rows are first dealt by month, and a month too large for one task is split.
-    """
-    plays = listening_plays(events, songs).hint("rebalance", "year", "month")
-    plays.write.mode("overwrite").partitionBy("year", "month").format("parquet").saveAsTable(wh.table("listening_mart"))
+    """Store the plays split by year and month; returns the stored table."""
+    plays = listening_plays(events, songs)
+    plays.write.mode("overwrite").partitionBy("year", "month").format("parquet").option("compression", "zstd").saveAsTable(wh.table("listening_mart"))
     return wh.read("listening_mart")

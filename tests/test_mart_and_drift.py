@@ -86,3 +86,9 @@ def test_bucketed_tables_are_joined_where_they_lie(spark):
     for file in files:
         ids = [r[0] for r in spark.read.parquet(file).select("songplay_id").collect()]
         assert ids == sorted(ids)
+
+
+def test_finding_equal_plays_moves_only_the_columns_that_the_mart_keeps(spark):
+    events, catalog = stage_events(events_df(spark, [event()])), stage_songs(songs_df(spark, [song()]))
+    plan = mart.listening_plays(events, catalog)._jdf.queryExecution().executedPlan().toString()
+    assert not any("userAgent" in line for line in plan.splitlines() if "HashAggregate" in line or "Exchange hashpartitioning" in line)
